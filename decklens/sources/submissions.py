@@ -80,7 +80,7 @@ def submission_days(submissions: DataFrame) -> DataFrame:
             .select("submission_id", event_day("time_raw", "received_at").alias("day")))
 
 
-def parse_submissions(unique_submissions: DataFrame) -> DataFrame:
+def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
     """Validate and parse distinct submissions.
 
     Returns every submission with ``deck_id, day, source, main, ex, side`` and a
@@ -91,8 +91,9 @@ def parse_submissions(unique_submissions: DataFrame) -> DataFrame:
     admitted = admission(unique_submissions)
     is_json = F.col("channel") == "json"
     variant = F.when(is_json & F.col("accepted"), parse_json_value("payload"))
+    keep = list(keep)
     staged = admitted.select(
-        F.col("submission_id").alias("deck_id"), "channel", "payload", "accepted", "reason",
+        F.col("submission_id").alias("deck_id"), *keep, "channel", "payload", "accepted", "reason",
         event_day("time_raw", "received_at").alias("day"),
         normalize_source("source_raw").alias("source"),
         variant.alias("v"))
@@ -100,14 +101,14 @@ def parse_submissions(unique_submissions: DataFrame) -> DataFrame:
               .when(is_json & ~is_json_object("v"), F.lit("bad_json")))
     ok = F.col("reject_reason").isNull()
     checked = staged.select(
-        "deck_id", "day", "source", reason.alias("reject_reason"),
+        "deck_id", *keep, "day", "source", reason.alias("reject_reason"),
         F.when(F.col("accepted") & ~is_json, F.col("payload")).alias("deck_text"),
         F.when(F.col("v").isNotNull(), F.col("v")).alias("v"))
     with_text = with_parsed_deck_text(checked, "deck_text", prefix="t_")
     json_deck = F.when(ok & F.col("v").isNotNull(), parse_deck_json("v"))
     with_json = with_text.withColumn("j", json_deck)
     lists = [F.when(ok, F.coalesce(F.col(f"j.{z}"), F.col(f"t_{z}"))).alias(z) for z in ("main", "ex", "side")]
-    return with_json.select("deck_id", "day", "source", "reject_reason", *lists)
+    return with_json.select("deck_id", "day", "source", "reject_reason", *lists, *keep)
 
 
 def parsed_decks(submissions: DataFrame) -> DataFrame:
