@@ -52,3 +52,16 @@ def event_day(time_raw, now) -> Column:
                 .when(from_epoch.isNotNull(), from_epoch)
                 .otherwise(ymd_date(t)))
     return F.when(t.isNull() | (t == ""), today).otherwise(F.coalesce(resolved, today))
+
+
+def utc_datetime_text(ts) -> Column:
+    """``yyyy-MM-dd HH-mm-ss`` of a timestamp in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(col_of(ts))
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    tod = F.pmod(secs, F.lit(86400))
+
+    def two(n):
+        return F.lpad(n.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), two(F.floor(tod / 3600)), F.lit("-"),
+                    two(F.floor(F.pmod(tod, F.lit(3600)) / 60)), F.lit("-"), two(F.pmod(tod, F.lit(60))))

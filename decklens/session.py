@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,33 @@ def build_session(master: str = "local[*]", app_name: str = "decklens",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings and make sure a checkpoint folder is known."""
+    """Apply the runtime settings, make sure a checkpoint folder is known and that Python
+    tasks can import this package."""
     for key, value in RUNTIME_CONF.items():
         spark.conf.set(key, value)
     checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Distribute this package to the executors' Python workers (as ``--py-files`` would),
+    once per application. Installations that already provide it on every executor can
+    set ``spark.decklens.shipPackage=false``."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("spark.decklens.shipPackage", "true") == "false":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="decklens-pkg-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "decklens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
