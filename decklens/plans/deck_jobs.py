@@ -101,3 +101,25 @@ def export_deck_text(spark: SparkSession, data_dir: str, write_files: bool = Fal
         from decklens.sinks.export import write_deck_files
         write_deck_files(out, table_path(dataset_store(spark, data_dir), "deck_files"))
     return out
+
+
+def export_entities_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decks, replays, cards and archetypes as JSON documents: ``entity, entity_id,
+    document``; also written to the store."""
+    from decklens.operators import archetypes as arch
+    from decklens.operators import catalog
+    from decklens.sinks.export import entity_documents
+    from decklens.sources import uploads
+    from decklens.sources.strings import scan_archetypes
+
+    inp = Inputs(spark, data_dir)
+    decks = entity_documents("deck", inp.decks.select(*DECK_COLUMNS), "deck_id")
+    replays = entity_documents("replay", uploads.scan_replays(inp.table("upload_files")), "replay_id")
+    cards = entity_documents("card", catalog.build_card_catalog(inp.datas, inp.texts), "card_id")
+    entries = arch.primary_entries(scan_archetypes(inp.table("string_resource_lines")))
+    rosters = arch.archetype_rosters(entries, arch.archetype_members(entries, inp.datas))
+    sets = entity_documents("archetype", rosters, "position")
+    docs = decks.unionByName(replays).unionByName(cards).unionByName(sets)
+    path = table_path(dataset_store(spark, data_dir), "entities_json")
+    docs.write.mode("overwrite").partitionBy("entity").json(path)
+    return docs

@@ -1,0 +1,77 @@
+"""Card catalogs from files: per-locale SQLite card databases, or card JSON documents.
+
+A card database (``<locale>.cdb``) holds a ``datas`` table (card numbers) and a ``texts``
+table (``id, name, desc`` and more). Each file is opened from its bytes inside a task with
+the standard ``sqlite3`` module; the rows come back as one Arrow batch per file. The card
+numbers are the same in every locale's database, so the data table is taken from the
+primary locale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from decklens.config import PRIMARY_LOCALE
+from decklens.schemas import CARD_DATAS
+
+NUMBER_COLUMNS = [f.name for f in CARD_DATAS.fields]
+DB_ROWS = T.StructType([T.StructField("locale", T.StringType())] + list(CARD_DATAS.fields) + [
+    T.StructField("name", T.StringType()), T.StructField("description", T.StringType())])
+
+
+def _read_databases(batches):
+    import os
+    import sqlite3
+
+    import pyarrow as pa
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(DB_ROWS)
+    cols = ", ".join(f"d.{c}" if c != "def" else 'd."def"' for c in NUMBER_COLUMNS)
+    query = f"SELECT {cols}, t.name, t.\"desc\" FROM datas d JOIN texts t ON t.id = d.id"
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            locale = os.path.basename(path).rsplit(".", 1)[0]
+            conn = sqlite3.connect(":memory:")
+            try:
+                conn.deserialize(content)
+                rows = conn.execute(query).fetchall()
+            finally:
+                conn.close()
+            data = {"locale": [locale] * len(rows)}
+            for i, name in enumerate(NUMBER_COLUMNS + ["name", "description"]):
+                data[name] = [r[i] for r in rows]
+            yield pa.RecordBatch.from_pydict(data, schema=schema)
+
+
+def read_card_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """``locale`` plus card numbers and text, one row per card of every ``*.cdb`` file."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.cdb").load(folder)
+             .select("path", "content"))
+    return files.mapInArrow(_read_databases, DB_ROWS)
+
+
+def split_catalog(rows: DataFrame, primary_locale: str = PRIMARY_LOCALE) -> tuple[DataFrame, DataFrame]:
+    """``(card_datas, card_texts)`` from imported rows."""
+    datas = rows.filter(F.col("locale") == primary_locale).select(*NUMBER_COLUMNS).distinct()
+    texts = rows.select("locale", "id", "name", "description").distinct()
+    return datas, texts
+
+
+CARD_JSON = T.StructType(list(CARD_DATAS.fields) + [
+    T.StructField("names", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("description", T.StringType())])
+
+
+def read_card_json(spark: SparkSession, path: str, primary_locale: str = PRIMARY_LOCALE) -> tuple[DataFrame, DataFrame]:
+    """``(card_datas, card_texts)`` from JSON card documents with the catalog numbers, a
+    ``names`` map (locale to name) and the primary ``description``."""
+    docs = spark.read.schema(CARD_JSON).json(path)
+    datas = docs.select(*NUMBER_COLUMNS)
+    texts = docs.select("id", "description", F.explode("names").alias("locale", "name")).select(
+        "locale", "id", "name",
+        F.when(F.col("locale") == primary_locale, F.col("description")).alias("description"))
+    return datas, texts
