@@ -6,7 +6,8 @@ a comment; an indented one, once stripped, switches the zone, as does ``!side``.
 other line adds the integer at its start (0 when there is none) to the current zone,
 which starts as ``main``.
 
-The parse is a few higher-order array functions over the split lines: no explode, no
+The parse runs inside the JVM on each row: native regex passes over the text for the
+common layout, and linear higher-order array functions otherwise. No explode, no
 shuffle and no Python.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decklens.functions.text import col_of, leading_int, strip_ascii
+from decklens.functions.text import col_of, leading_int
 
 ZONES = ["main", "ex", "side"]
 _MARKERS = {"#main": 0, "#extra": 1, "!side": 2}
@@ -31,49 +32,86 @@ def _marker_zone(token: Column) -> Column:
     return zone
 
 
-def deck_tokens(text) -> Column:
-    """Stripped lines that are cards or zone markers, in line order."""
-    lines = F.split(col_of(text), "\n", -1)
-    return F.filter(
-        F.transform(lines, lambda line: F.when(
-            (line == "") | (line == "\r") | line.startswith("#"), F.lit(None)).otherwise(strip_ascii(line))),
-        lambda t: t.isNotNull())
+# ASCII whitespace other than LF (lines are split at LF).
+_WS = "[\\t\\x0B\\f\\r ]"
+_WS_CHARS = " \t\n\x0b\x0c\r"
+# Patterns run with (?md): multi-line, and only LF ends a line.
+# A line that switches to main or extra: indented, so it is not a comment.
+INDENTED_SWITCH = f"(?md)^{_WS}+#(?:main|extra){_WS}*$"
+# A line that switches to side.
+SIDE_LINE = f"(?md)^{_WS}*!side{_WS}*$"
+# A card line (not empty, not a lone CR, not a comment, not a side marker) and its
+# leading integer, if any.
+CARD_LINE = f"(?md)^(?!#|\\r?$|{_WS}*!side{_WS}*$){_WS}*([+-]?[0-9]+(?:_[0-9]+)*)?[^\\n]*"
 
+def _empty() -> Column:
+    return F.array().cast("array<bigint>")
 
-def _append_if(cond: Column, lst: Column, value: Column) -> Column:
-    return F.when(cond, F.concat(lst, F.array(value))).otherwise(lst)
+
+def _as_ids(texts: Column) -> Column:
+    """Matched leading integers as ids: underscores removed, 0 when missing or too big."""
+    return F.transform(texts, lambda x: F.coalesce(
+        x.try_cast("bigint"), F.replace(x, F.lit("_"), F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint")))
+
+
+def _card_ids(part: Column) -> Column:
+    return _as_ids(F.regexp_extract_all(part, F.lit(CARD_LINE), 1))
+
+
+def _parse_without_switches(text: Column) -> Column:
+    """Decks whose only zone switches are ``!side`` lines: main is everything before the
+    first one, side everything after, and ex stays empty."""
+    parts = F.split(text, SIDE_LINE, 2)
+    side = F.when(F.size(parts) > 1, _card_ids(F.element_at(parts, 2))).otherwise(_empty())
+    return F.struct(_card_ids(F.element_at(parts, 1)).alias("main"), _empty().alias("ex"), side.alias("side"))
+
+
+def _token_id(token: Column) -> Column:
+    """Leading integer of a stripped line; plain numbers take a cast, the rest a regex."""
+    first = F.substring(token, 1, 1)
+    return F.coalesce(F.when(first.isin(*"0123456789+-"), token.try_cast("bigint")), leading_int(token))
+
+
+def _parse_any(text: Column) -> Column:
+    """General parse, linear in the number of lines: kept lines become either their card
+    id or a segment break carrying the zone code; the joined string is cut into segments
+    and each zone takes the ids of its segments, in line order."""
+    lines = F.split(text, "\n", -1)
+    kept = F.filter(lines, lambda line: ~((line == "") | (line == "\r") | line.startswith("#")))
+    tokens = F.transform(kept, lambda line: F.btrim(line, F.lit(_WS_CHARS)))
+    items = F.transform(tokens, lambda t: F.coalesce(
+        F.concat(F.lit("\n"), _marker_zone(t).cast("string")), _token_id(t).cast("string")))
+    segments = F.split(F.concat(F.lit("0"), F.array_join(items, ",")), "\n", -1)
+
+    def zone_list(code: int) -> Column:
+        chosen = F.filter(segments, lambda seg: F.substring(seg, 1, 1) == str(code))
+        ids = F.flatten(F.transform(chosen, lambda seg: F.split(F.substring(seg, 2, 1 << 30), ",", -1)))
+        return F.transform(F.filter(ids, lambda x: x != ""), lambda x: x.cast("bigint"))
+
+    return F.struct(*[zone_list(code).alias(name) for code, name in enumerate(ZONES)])
 
 
 def parse_deck_text(text) -> Column:
     """Parse a deck text into ``struct<main, ex, side: array<bigint>>`` in line order.
 
-    One left-to-right ``aggregate`` over the kept lines carries the current zone and the
-    three lists, so each line is read once.
+    Most decks switch zones only at ``!side`` lines; those are read with two regex passes
+    over the text. Decks with an indented ``#main`` or ``#extra`` line take the general
+    array-based parse. Both follow the same line rules.
     """
-    empty = F.array().cast("array<bigint>")
-    init = F.struct(F.lit(0).alias("z"), empty.alias("main"), empty.alias("ex"), empty.alias("side"))
+    t = col_of(text)
+    return F.when(t.rlike(INDENTED_SWITCH), _parse_any(t)).otherwise(_parse_without_switches(t))
 
-    def step(acc: Column, token: Column) -> Column:
-        marker = _marker_zone(token)
-        is_card = marker.isNull()
-        v = leading_int(token)
-        zone = F.coalesce(marker, acc["z"])
-        return F.struct(
-            zone.alias("z"),
-            _append_if(is_card & (acc["z"] == 0), acc["main"], v).alias("main"),
-            _append_if(is_card & (acc["z"] == 1), acc["ex"], v).alias("ex"),
-            _append_if(is_card & (acc["z"] == 2), acc["side"], v).alias("side"))
 
-    parsed = F.aggregate(deck_tokens(text), init, step)
-    return F.when(col_of(text).isNotNull(),
-                  F.struct(parsed["main"].alias("main"), parsed["ex"].alias("ex"), parsed["side"].alias("side")))
+def parse_deck_text_general(text) -> Column:
+    """The general parse alone (for checking the fast path against it)."""
+    return _parse_any(col_of(text))
 
 
 def with_parsed_deck_text(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """Add ``{prefix}main``, ``{prefix}ex`` and ``{prefix}side`` parsed from column ``text``
     (null lists for a null text)."""
     tmp = f"__{prefix}deck"
-    return (df.withColumn(tmp, parse_deck_text(text))
+    return (df.withColumn(tmp, F.when(F.col(text).isNotNull(), parse_deck_text(text)))
             .withColumns({f"{prefix}{name}": F.col(f"{tmp}.{name}") for name in ZONES})
             .drop(tmp))
 
