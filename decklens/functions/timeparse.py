@@ -30,15 +30,16 @@ def ymd_date(raw) -> Column:
     return F.when(matched & (y >= 1), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def event_day(time_raw, now) -> Column:
-    """Day an event is counted under.
+def day_from_text(time_raw, today) -> Column:
+    """Day an event is counted under, given the UTC date ``today`` of its arrival.
 
-    Null or empty text gives the UTC date of ``now``; ``yesterday``, ``today``, ``now`` and
-    ``tomorrow`` in any case are relative to that date; ASCII digits are epoch seconds;
-    ``Y-M-D`` is a calendar date; anything else falls back to the date of ``now``.
+    Null or empty text gives ``today``; ``yesterday``, ``today``, ``now`` and ``tomorrow``
+    in any case are relative to it; ASCII digits are epoch seconds; ``Y-M-D`` is a
+    calendar date; anything else falls back to ``today``. Pass ``today`` as a column
+    computed beforehand so the expression is evaluated once per row.
     """
     t = col_of(time_raw)
-    today = utc_date(now)
+    today = col_of(today)
     word = F.lower(t)
     relative = None
     for w, offset in _RELATIVE_DAYS.items():
@@ -46,14 +47,24 @@ def event_day(time_raw, now) -> Column:
         value = F.date_add(today, offset)
         relative = F.when(cond, value) if relative is None else relative.when(cond, value)
     seconds = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
-    from_epoch = F.when(seconds <= _MAX_EPOCH_SECONDS,
-                        utc_date(F.timestamp_seconds(seconds)))
+    from_epoch = F.when(seconds <= _MAX_EPOCH_SECONDS, utc_date(F.timestamp_seconds(seconds)))
     resolved = (relative
                 .when(from_epoch.isNotNull(), from_epoch)
                 .otherwise(ymd_date(t)))
     return F.when(t.isNull() | (t == ""), today).otherwise(F.coalesce(resolved, today))
 
 
+def event_day(time_raw, now) -> Column:
+    """``day_from_text`` with ``today`` the UTC date of the timestamp ``now``."""
+    return day_from_text(time_raw, utc_date(now))
+
+
+def with_event_day(df, time_raw: str, now: str, name: str = "day"):
+    """Add column ``name``: the event day of ``time_raw`` relative to timestamp ``now``."""
+    staged = df.withColumn("__today", utc_date(now))
+    return staged.withColumn(name, day_from_text(time_raw, "__today")).drop("__today")
+
+
 def utc_datetime_text(ts) -> Column:
     """``yyyy-MM-dd HH-mm-ss`` of a timestamp in UTC, whatever the session time zone."""
     secs = F.unix_seconds(col_of(ts))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from decklens.config import DEFAULT_TOP_N, PERIOD_DAYS, REPORT_CATEGORIES, REPORT_SOURCES
 from decklens.functions.dims import normalize_category, normalize_period, normalize_source
-from decklens.functions.timeparse import event_day
+from decklens.functions.timeparse import with_event_day
 from decklens.operators.periods import quarter_start, window_days
 from decklens.operators.ranking import CELL, rank_within
 from decklens.operators.usage import report_scope, sum_measures
@@ -25,9 +25,9 @@ def normalized_requests(requests: DataFrame, kind: str) -> DataFrame:
     """Requests of one kind with ``as_of`` (stated time, else request time) and the
     normalized period, source and category."""
     period = normalize_period("period_raw")
-    return (requests.filter(F.col("kind") == kind)
-            .select("request_id", "card_raw", "source_raw", "category_raw",
-                    event_day("time_raw", "requested_at").alias("as_of"),
+    dated = with_event_day(requests.filter(F.col("kind") == kind), "time_raw", "requested_at", "as_of")
+    return (dated
+            .select("request_id", "card_raw", "source_raw", "category_raw", "as_of",
                     period.alias("period"),
                     normalize_source("source_raw").alias("source"),
                     normalize_category("category_raw").alias("category")))

@@ -16,7 +16,7 @@ from decklens.functions.decktext import with_parsed_deck_text
 from decklens.functions.deckjson import is_json_object, parse_deck_json, parse_json_value
 from decklens.functions.dims import normalize_source
 from decklens.functions.text import utf8_length
-from decklens.functions.timeparse import event_day
+from decklens.functions.timeparse import with_event_day
 
 SUBMISSION_COLUMNS = ["submission_id", "channel", "payload", "source_raw", "time_raw", "received_at"]
 
@@ -76,8 +76,7 @@ def deck_json_lists(submissions: DataFrame) -> DataFrame:
 
 def submission_days(submissions: DataFrame) -> DataFrame:
     """``submission_id, day``: stated event time, else the arrival date (UTC)."""
-    return (distinct_submissions(submissions)
-            .select("submission_id", event_day("time_raw", "received_at").alias("day")))
+    return with_event_day(distinct_submissions(submissions), "time_raw", "received_at").select("submission_id", "day")
 
 
 def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
@@ -92,9 +91,8 @@ def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
     is_json = F.col("channel") == "json"
     variant = F.when(is_json & F.col("accepted"), parse_json_value("payload"))
     keep = list(keep)
-    staged = admitted.select(
-        F.col("submission_id").alias("deck_id"), *keep, "channel", "payload", "accepted", "reason",
-        event_day("time_raw", "received_at").alias("day"),
+    staged = with_event_day(admitted, "time_raw", "received_at").select(
+        F.col("submission_id").alias("deck_id"), *keep, "channel", "payload", "accepted", "reason", "day",
         normalize_source("source_raw").alias("source"),
         variant.alias("v"))
     reason = (F.when(~F.col("accepted"), F.col("reason"))
