@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from decklens.functions.text import strip_ascii
 
-# Directive, lower-case hex code, then the rest of the line.
-SETNAME_LINE = r"^!setname\s+0x([0-9a-f]+)\s+(.*)$"
+# Directive, lower-case hex code, one whitespace character, then the rest of the line.
+SETNAME_LINE = r"^!setname\s+0x([0-9a-f]+)\s+?(.*)$"
 
 
 def scan_archetypes(lines: DataFrame) -> DataFrame:
