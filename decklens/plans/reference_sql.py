@@ -22,6 +22,43 @@ def _json_element(expr: str) -> str:
             f"WHEN 'VARCHAR' THEN {_leading_int(f'json_extract_string({expr}, {chr(39)}${chr(39)})')} ELSE 0 END")
 
 
+def _day_sql(text: str, now: str) -> str:
+    """Event day of a stated time ``text`` relative to the timestamp ``now`` (UTC)."""
+    today = f"CAST(timezone('UTC', {now}) AS DATE)"
+    part = lambda k: f"TRY_CAST(split_part({text}, '-', {k}) AS INT)"
+    ymd = (f"CASE WHEN regexp_full_match(coalesce({text}, ''), '[0-9]{{1,4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+           f"AND {part(1)} >= 1 THEN CAST(try_strptime(printf('%04d-%02d-%02d', {part(1)}, {part(2)}, {part(3)}), "
+           f"'%Y-%m-%d') AS DATE) END")
+    return f"""CASE WHEN {text} IS NULL OR {text} = '' THEN {today}
+         WHEN lower({text}) = 'yesterday' THEN {today} - 1
+         WHEN lower({text}) IN ('today', 'now') THEN {today}
+         WHEN lower({text}) = 'tomorrow' THEN {today} + 1
+         WHEN regexp_full_match({text}, '[0-9]+') AND TRY_CAST({text} AS BIGINT) <= 253402300799
+           THEN CAST(timezone('UTC', to_timestamp(TRY_CAST({text} AS BIGINT))) AS DATE)
+         ELSE coalesce({ymd}, {today})
+    END"""
+
+
+def _source_sql(raw: str) -> str:
+    return (f"CASE {raw} WHEN 'athletic' THEN 'athletic' WHEN 'entertain' THEN 'entertainment' "
+            f"WHEN 'entertainment' THEN 'entertainment' WHEN 'handWritten' THEN 'handwritten' "
+            f"WHEN 'handwritten' THEN 'handwritten' ELSE 'unknown' END")
+
+
+def _category_sql(raw: str) -> str:
+    return f"CASE WHEN {raw} IN ('monster', 'spell', 'trap', 'side', 'ex') THEN {raw} ELSE 'unknown' END"
+
+
+def _period_sql(raw: str) -> str:
+    return f"CASE WHEN {raw} IN ('day', 'week', 'halfmonth', 'month', 'season') THEN {raw} ELSE 'day' END"
+
+
+def _lower_bound_sql(as_of: str, period: str) -> str:
+    return (f"CASE {period} WHEN 'day' THEN {as_of} - 1 WHEN 'week' THEN {as_of} - 7 "
+            f"WHEN 'halfmonth' THEN {as_of} - 15 WHEN 'month' THEN {as_of} - 30 "
+            f"ELSE CAST(date_trunc('quarter', {as_of}) AS DATE) END")
+
+
 def _json_zone(zone: str) -> str:
     return f"""
   SELECT submission_id, '{zone}' AS zone, unnest(CAST(json_extract(payload, '$.{zone}') AS JSON[])) AS e
@@ -40,29 +77,12 @@ checked AS (
          WHEN channel = 'text' AND strlen(payload) > 8192 THEN 'too_large'
          WHEN channel = 'json' AND coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END, '') <> 'OBJECT'
            THEN 'bad_json'
-    END AS reason,
-    CAST(timezone('UTC', received_at) AS DATE) AS today,
-    CASE WHEN regexp_full_match(coalesce(time_raw, ''), '[0-9]{{1,4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
-         AND TRY_CAST(split_part(time_raw, '-', 1) AS INT) >= 1
-      THEN CAST(try_strptime(printf('%04d-%02d-%02d', TRY_CAST(split_part(time_raw, '-', 1) AS INT),
-                                    TRY_CAST(split_part(time_raw, '-', 2) AS INT),
-                                    TRY_CAST(split_part(time_raw, '-', 3) AS INT)), '%Y-%m-%d') AS DATE)
-    END AS ymd
+    END AS reason
   FROM subs
 ),
 dated AS (
-  SELECT *,
-    CASE WHEN time_raw IS NULL OR time_raw = '' THEN today
-         WHEN lower(time_raw) = 'yesterday' THEN today - 1
-         WHEN lower(time_raw) IN ('today', 'now') THEN today
-         WHEN lower(time_raw) = 'tomorrow' THEN today + 1
-         WHEN regexp_full_match(time_raw, '[0-9]+') AND TRY_CAST(time_raw AS BIGINT) <= 253402300799
-           THEN CAST(timezone('UTC', to_timestamp(TRY_CAST(time_raw AS BIGINT))) AS DATE)
-         ELSE coalesce(ymd, today)
-    END AS day,
-    CASE source_raw WHEN 'athletic' THEN 'athletic' WHEN 'entertain' THEN 'entertainment'
-         WHEN 'entertainment' THEN 'entertainment' WHEN 'handWritten' THEN 'handwritten'
-         WHEN 'handwritten' THEN 'handwritten' ELSE 'unknown' END AS source
+  SELECT *, {_day_sql('time_raw', 'received_at')} AS day,
+    {_source_sql('source_raw')} AS source
   FROM checked
 )"""
 
@@ -218,6 +238,82 @@ SELECT request_id,
        ELSE 1 END AS period_days
 FROM usage_requests"""
 
+def _requests_cte(kind: str) -> str:
+    return f"""
+reqs AS (
+  SELECT request_id, card_raw, source_raw, category_raw,
+         {_day_sql('time_raw', 'requested_at')} AS as_of,
+         {_period_sql('period_raw')} AS period, {_source_sql('source_raw')} AS source,
+         {_category_sql('category_raw')} AS category
+  FROM usage_requests WHERE kind = '{kind}'
+),
+windows AS (
+  SELECT DISTINCT as_of, period, {_lower_bound_sql('as_of', 'period')} AS lo FROM reqs
+)"""
+
+
+CARD_USAGE_LOOKUP = "WITH " + DAILY_CARD_USAGE_CTE + "," + _requests_cte("card") + f""",
+cards AS (
+  SELECT *, TRY_CAST(regexp_replace(card_raw, '[^0-9]', '', 'g') AS BIGINT) AS card_id FROM reqs
+  WHERE regexp_replace(coalesce(card_raw, ''), '[^0-9]', '', 'g') <> ''
+),
+cells AS (SELECT DISTINCT as_of, period, source, category FROM cards),
+usage AS (
+  SELECT c.as_of, c.period, c.source, c.category, d.card_id, {_ROLLUP_MEASURES}
+  FROM cells c JOIN windows w USING (as_of, period)
+  JOIN daily d ON d.source = c.source AND d.category = c.category AND d.day > w.lo AND d.day <= c.as_of
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY as_of, period, source, category
+                                    ORDER BY frequency DESC, numbers DESC, card_id) AS INT) AS rank
+  FROM usage
+)
+SELECT r.request_id, r.card_id, r.as_of, r.period, r.source, r.category, k.rank,
+       coalesce(k.frequency, 0) AS frequency, coalesce(k.numbers, 0) AS numbers,
+       coalesce(k.put_one, 0) AS put_one, coalesce(k.put_two, 0) AS put_two, coalesce(k.put_three, 0) AS put_three
+FROM cards r LEFT JOIN ranked k USING (as_of, period, source, category, card_id)
+WHERE r.card_id IS NOT NULL"""
+
+LEADERBOARD_SLICE = "WITH " + DAILY_CARD_USAGE_CTE + "," + _requests_cte("slice") + f""",
+picks AS (
+  SELECT r.request_id, r.as_of, r.period, s.source, c.category
+  FROM reqs r, (VALUES ('athletic'), ('entertainment')) s(source), (VALUES ('monster'), ('spell'), ('trap'),
+       ('side'), ('ex')) c(category)
+  WHERE CASE WHEN r.source_raw IS NULL OR r.source_raw = '' THEN TRUE
+             WHEN r.source NOT IN ('athletic', 'entertainment') THEN FALSE
+             WHEN r.category_raw IS NULL OR r.category_raw = '' THEN s.source = r.source
+             ELSE s.source = r.source AND c.category = r.category END
+),
+usage AS (
+  SELECT w.as_of, w.period, d.source, d.category, d.card_id, {_ROLLUP_MEASURES}
+  FROM windows w JOIN daily d ON d.day > w.lo AND d.day <= w.as_of
+  WHERE d.source IN ('athletic', 'entertainment') AND d.category IN ('monster', 'spell', 'trap', 'side', 'ex')
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY as_of, period, source, category
+                                    ORDER BY frequency DESC, numbers DESC, card_id) AS INT) AS rank
+  FROM usage
+)
+SELECT p.request_id, p.as_of, p.period, p.source, p.category, k.rank, k.card_id, k.frequency, k.numbers,
+       k.put_one, k.put_two, k.put_three
+FROM picks p JOIN ranked k USING (as_of, period, source, category)
+WHERE k.rank <= 50"""
+
+DECK_COUNT_LOOKUP = "WITH " + SUBMISSIONS_CTE + "," + _requests_cte("count") + """,
+counts AS (SELECT day, source, count(*) AS n FROM dated WHERE reason IS NULL GROUP BY ALL),
+named AS (
+  SELECT request_id, as_of, period,
+         CASE WHEN source_raw IS NULL OR source_raw = '' THEN 'all' ELSE source END AS source
+  FROM reqs
+)
+SELECT q.request_id, q.as_of, q.period, q.source,
+       CAST(coalesce((SELECT sum(c.n) FROM counts c, windows w
+                      WHERE w.as_of = q.as_of AND w.period = q.period AND c.day > w.lo AND c.day <= q.as_of
+                        AND (q.source = 'all' OR c.source = q.source)), 0) AS BIGINT) AS deck_count
+FROM named q"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "daily_card_usage": DAILY_CARD_USAGE,
@@ -233,4 +329,7 @@ BY_QUERY = {
     "card_dimension": CARD_DIMENSION,
     "card_level_scales": CARD_LEVEL_SCALES,
     "normalize_dimensions": NORMALIZE_DIMENSIONS,
+    "card_usage_lookup": CARD_USAGE_LOOKUP,
+    "leaderboard_slice": LEADERBOARD_SLICE,
+    "deck_count_lookup": DECK_COUNT_LOOKUP,
 }
