@@ -314,6 +314,157 @@ SELECT q.request_id, q.as_of, q.period, q.source,
                         AND (q.source = 'all' OR c.source = q.source)), 0) AS BIGINT) AS deck_count
 FROM named q"""
 
+
+# Entries after the extra-deck split: a main-list extra-deck card moves to ex when the
+# deck's ex list is empty.
+SPLIT_ENTRIES_CTE = ENTRIES_CTE + """,
+deck_ex AS (
+  SELECT submission_id, count(*) FILTER (WHERE zone = 'ex') AS n_ex FROM entries GROUP BY submission_id
+),
+split_entries AS (
+  SELECT e.submission_id, e.card_id, c.type,
+         CASE WHEN e.zone = 'main' AND x.n_ex = 0 AND (coalesce(c.type, 0) & 8396864) <> 0 THEN 'ex'
+              ELSE e.zone END AS zone
+  FROM entries e JOIN deck_ex x USING (submission_id) LEFT JOIN card_datas c ON c.id = e.card_id
+)"""
+
+ZONE_CARD_COPIES = "WITH " + SPLIT_ENTRIES_CTE + """
+SELECT submission_id AS deck_id, zone, card_id, CAST(count(*) AS BIGINT) AS copies
+FROM split_entries GROUP BY ALL"""
+
+_CLASSIFIED = """
+classified AS (
+  SELECT submission_id AS deck_id,
+    CASE WHEN zone = 'side' THEN 'side' WHEN zone = 'ex' THEN 'ex'
+         WHEN (coalesce(type, 0) & 8396864) <> 0 THEN NULL
+         WHEN (coalesce(type, 0) & 1) <> 0 THEN 'monster'
+         WHEN (coalesce(type, 0) & 2) <> 0 THEN 'spell'
+         WHEN (coalesce(type, 0) & 4) <> 0 THEN 'trap'
+         ELSE 'unknown' END AS category, card_id
+  FROM split_entries
+)"""
+
+CLASSIFY_CARDS = "WITH " + SPLIT_ENTRIES_CTE + "," + _CLASSIFIED + """
+SELECT deck_id, category, card_id, CAST(count(*) AS BIGINT) AS copies
+FROM classified WHERE category IS NOT NULL GROUP BY ALL"""
+
+USAGE_VECTOR = "WITH " + SPLIT_ENTRIES_CTE + "," + _CLASSIFIED + """
+SELECT deck_id, category, card_id, CAST(1 AS BIGINT) AS frequency, CAST(count(*) AS BIGINT) AS numbers,
+       CAST(count(*) = 1 AS BIGINT) AS put_one, CAST(count(*) = 2 AS BIGINT) AS put_two,
+       CAST(count(*) = 3 AS BIGINT) AS put_three
+FROM classified WHERE category IS NOT NULL GROUP BY deck_id, category, card_id"""
+
+DECK_CARD_COPIES = "WITH " + ENTRIES_CTE + """
+SELECT submission_id AS deck_id, card_id, CAST(count(*) AS BIGINT) AS copies FROM entries GROUP BY ALL"""
+
+_WHOLE_DECK_CTE = ENTRIES_CTE + """,
+copies AS (SELECT submission_id, card_id, count(*) AS n FROM entries GROUP BY ALL),
+whole AS (
+  SELECT d.day, CASE WHEN coalesce(c.alias, 0) > 0 AND abs(c.alias - p.card_id) < 40 THEN c.alias
+                     ELSE p.card_id END AS card_id,
+         CAST(count(*) AS BIGINT) AS frequency, CAST(sum(n) AS BIGINT) AS numbers,
+         CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS put_one,
+         CAST(count(*) FILTER (WHERE n = 2) AS BIGINT) AS put_two,
+         CAST(count(*) FILTER (WHERE n >= 3) AS BIGINT) AS put_three
+  FROM copies p JOIN dated d USING (submission_id) LEFT JOIN card_datas c ON c.id = p.card_id
+  GROUP BY ALL
+)"""
+
+WHOLE_DECK_USAGE = "WITH " + _WHOLE_DECK_CTE + "\nSELECT * FROM whole"
+
+_CALENDAR_CTE = _WHOLE_DECK_CTE + """,
+labelled AS (
+  SELECT w.*, p.grain, p.label, p.period_end
+  FROM whole w, LATERAL (
+    SELECT 'day' AS grain, 'Day_' || year(w.day) || '_' || month(w.day) || '_' || day(w.day) AS label,
+           w.day AS period_end
+    UNION ALL
+    SELECT 'week', 'Week_' || strftime(w.day + CAST(6 - dayofweek(w.day) AS INTEGER), '%Y') || '_' ||
+           strftime(w.day + CAST(6 - dayofweek(w.day) AS INTEGER), '%U'), w.day + CAST(6 - dayofweek(w.day) AS INTEGER)
+    UNION ALL
+    SELECT 'month', 'Month_' || year(w.day) || '_' || month(w.day), last_day(w.day)
+    UNION ALL
+    SELECT 'season', 'Season_' || year(w.day) || '_' || quarter(w.day),
+           CAST(date_trunc('quarter', w.day) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE)
+  ) p
+),
+calendar AS (
+  SELECT grain, label, period_end, card_id, """ + _ROLLUP_MEASURES + """
+  FROM labelled GROUP BY ALL
+)"""
+
+CALENDAR_CARD_USAGE = "WITH " + _CALENDAR_CTE + "\nSELECT * FROM calendar"
+
+TOP_CARDS_OVERALL = "WITH " + _CALENDAR_CTE + """
+SELECT label, CAST(rank AS INT) AS rank, card_id, frequency, numbers, put_one, put_two, put_three FROM (
+  SELECT *, row_number() OVER (ORDER BY frequency DESC, numbers DESC, card_id) AS rank
+  FROM calendar WHERE label = 'Month_2024_4'
+) WHERE rank <= 50"""
+
+CALENDAR_LABELS = "WITH " + SUBMISSIONS_CTE + """,
+days AS (SELECT DISTINCT day FROM dated WHERE reason IS NULL)
+SELECT day, 'Day_' || year(day) || '_' || month(day) || '_' || day(day) AS day_label,
+  'Week_' || strftime(day + CAST(6 - dayofweek(day) AS INTEGER), '%Y') || '_' || strftime(day + CAST(6 - dayofweek(day) AS INTEGER), '%U')
+    AS week_label,
+  day + CAST(6 - dayofweek(day) AS INTEGER) AS week_end,
+  'Month_' || year(day) || '_' || month(day) AS month_label,
+  'Season_' || year(day) || '_' || quarter(day) AS season_label,
+  dayofweek(day) = 6 AS is_week_end, day = last_day(day) AS is_month_end,
+  day = CAST(date_trunc('quarter', day) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS is_season_end,
+  strftime(day, '%Y-%m-%d') AS day_caption, strftime(day, '%Y') || '-' || strftime(day, '%U') AS week_caption
+FROM days"""
+
+ENRICH_LEADERBOARD = TOP_CARDS.replace("\nSELECT " + AS_OF + " AS as_of, period", "\n, top AS (SELECT " + AS_OF + " AS as_of, period", 1).replace(
+    "FROM ranked WHERE rank <= 50", """FROM ranked WHERE rank <= 50)
+SELECT t.*, CASE WHEN c.id IS NULL THEN '神秘卡片' || t.card_id ELSE n.name END AS name,
+  CASE WHEN c.id IS NULL THEN 0 ELSE c.type END AS type, CASE WHEN c.id IS NULL THEN 0 ELSE c.atk END AS atk,
+  CASE WHEN c.id IS NULL THEN 0 ELSE c.level END AS level, CASE WHEN c.id IS NULL THEN 0 ELSE c.race END AS race,
+  CASE WHEN c.id IS NULL THEN 0 ELSE c.attribute END AS attribute, CASE WHEN c.id IS NULL THEN 0 ELSE c.def END AS def
+FROM top t LEFT JOIN card_datas c ON c.id = t.card_id
+LEFT JOIN (SELECT DISTINCT id, name FROM card_texts WHERE locale = 'zh-CN') n ON n.id = t.card_id""")
+
+_ARCHETYPE_CTE = """
+lines AS (SELECT DISTINCT resource, line_no, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS line
+          FROM string_resource_lines),
+entries AS (
+  SELECT resource, line_no,
+         regexp_extract(line, '^!setname\\s+0x([0-9a-f]+)\\s(.*)$', 1) AS hex,
+         regexp_extract(line, '^!setname\\s+0x([0-9a-f]+)\\s(.*)$', 2) AS rest
+  FROM lines WHERE NOT starts_with(line, '#') AND regexp_full_match(line, '!setname\\s+0x[0-9a-f]+\\s.*')
+),
+parsed AS (
+  SELECT resource, line_no,
+         CAST(row_number() OVER (PARTITION BY resource ORDER BY line_no) - 1 AS INT) AS position,
+         TRY_CAST(('0x' || hex) AS BIGINT) AS code,
+         trim(CASE WHEN strpos(rest, chr(9)) > 0 THEN substr(rest, 1, strpos(rest, chr(9)) - 1) ELSE rest END,
+              chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS name,
+         CASE WHEN strpos(rest, chr(9)) > 0
+              THEN trim(substr(rest, strpos(rest, chr(9)) + 1), chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')
+              ELSE '' END AS origin_name
+  FROM entries
+),
+primary_entries AS (SELECT position, code, name, origin_name FROM parsed WHERE resource = 'strings.conf'),
+slots AS (
+  SELECT id AS card_id, ((CAST(setcode AS UBIGINT) >> (16 * k)) & 65535) AS slot
+  FROM card_datas, range(4) t(k) WHERE setcode IS NOT NULL
+),
+members AS (
+  SELECT DISTINCT e.position, e.code, s.card_id FROM primary_entries e JOIN slots s
+    ON (e.code <= 4095 AND (s.slot & 4095) = e.code) OR (e.code > 4095 AND s.slot = e.code)
+)"""
+
+SCAN_ARCHETYPES = "WITH " + _ARCHETYPE_CTE + "\nSELECT resource, position, line_no, code, name, origin_name FROM parsed"
+
+ARCHETYPE_MEMBERS = "WITH " + _ARCHETYPE_CTE + "\nSELECT position, code, card_id FROM members"
+
+CARD_TYPE_FLAGS = "SELECT id AS card_id, " + ", ".join(
+    f"coalesce((type & {1 << bit}) <> 0, false) AS is_{name}" for name, bit in [
+        ("monster", 0), ("spell", 1), ("trap", 2), ("normal", 4), ("effect", 5), ("fusion", 6), ("ritual", 7),
+        ("trapmonster", 8), ("spirit", 9), ("union", 10), ("dual", 11), ("tuner", 12), ("synchro", 13),
+        ("token", 14), ("quickplay", 16), ("continuous", 17), ("equip", 18), ("field", 19), ("counter", 20),
+        ("flip", 21), ("toon", 22), ("xyz", 23), ("pendulum", 24)]) + \
+    ", coalesce((type & 8396864) <> 0, false) AS is_ex FROM card_datas"
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "daily_card_usage": DAILY_CARD_USAGE,
@@ -332,4 +483,16 @@ BY_QUERY = {
     "card_usage_lookup": CARD_USAGE_LOOKUP,
     "leaderboard_slice": LEADERBOARD_SLICE,
     "deck_count_lookup": DECK_COUNT_LOOKUP,
+    "zone_card_copies": ZONE_CARD_COPIES,
+    "classify_cards": CLASSIFY_CARDS,
+    "usage_vector": USAGE_VECTOR,
+    "deck_card_copies": DECK_CARD_COPIES,
+    "whole_deck_usage": WHOLE_DECK_USAGE,
+    "calendar_card_usage": CALENDAR_CARD_USAGE,
+    "top_cards_overall": TOP_CARDS_OVERALL,
+    "calendar_labels": CALENDAR_LABELS,
+    "enrich_leaderboard": ENRICH_LEADERBOARD,
+    "scan_archetypes": SCAN_ARCHETYPES,
+    "archetype_members": ARCHETYPE_MEMBERS,
+    "card_type_flags": CARD_TYPE_FLAGS,
 }
