@@ -28,6 +28,8 @@ def scan_archetypes(lines: DataFrame) -> DataFrame:
     code = F.conv(F.regexp_extract("line", SETNAME_LINE, 1), 16, 10).try_cast("bigint")
     parsed = entries.select("resource", "line_no", code.alias("code"),
                             strip_ascii(name).alias("name"), strip_ascii(origin).alias("origin_name"))
+    # One window per resource file: string resources are game configuration files of a few
+    # thousand lines whose size does not grow with the decks or replays processed.
     w = Window.partitionBy("resource").orderBy("line_no")
     return (parsed.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
             .select("resource", "position", "line_no", "code", "name", "origin_name"))
