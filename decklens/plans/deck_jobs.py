@@ -121,5 +121,8 @@ def export_entities_json(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = entity_documents("archetype", rosters, "position")
     docs = decks.unionByName(replays).unionByName(cards).unionByName(sets)
     path = table_path(dataset_store(spark, data_dir), "entities_json")
-    docs.write.mode("overwrite").partitionBy("entity").json(path)
-    return docs
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("entity").json(path))
+    # Return the written documents rather than the plan, so they are not computed twice.
+    stored = spark.read.schema("entity_id string, document string, entity string").json(path)
+    return stored.select("entity", "entity_id", "document")
