@@ -67,6 +67,16 @@ def merge_deck_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly_batches(spark, data_dir, root).deck_counts().select("day", "source", "deck_count")
 
 
+def compact_daily_store(spark: SparkSession, data_dir: str, through=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly batches merged into a new daily store, then the days up to ``through``
+    rewritten as one compacted card-usage table in a new location; returns that table."""
+    root = _fresh_folder(spark, data_dir, "compact")
+    store = _monthly_batches(spark, data_dir, os.path.join(root, "daily"))
+    target = os.path.join(root, "compacted")
+    store.compact(target, through)
+    return read_stored(spark, os.path.join(target, "card_usage_daily")).select(*usage.DAILY_COLUMNS)
+
+
 def _card_rollups(daily: DataFrame, as_of) -> DataFrame:
     return periods.periods_card_usage(daily, as_of, SNAPSHOT_PERIODS)
 

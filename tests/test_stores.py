@@ -33,6 +33,29 @@ def test_merge_jobs_equal_batch_tables(spark, sf_dir):
     assert _same(store_jobs.merge_card_usage(spark, sf_dir), usage_jobs.daily_card_usage(spark, sf_dir))
 
 
+def test_compacted_store_equals_closed_days(spark, sf_dir, tmp_path):
+    inp = Inputs(spark, sf_dir)
+    store = DailyStore(spark, str(tmp_path / "daily"))
+    subs = inp.submissions
+    # Two overlapping batches and a retry, so the compaction has several partitions to sum.
+    store.add_batch(subs.filter(F.col("submission_id") % 2 == 0), inp.lookup, "b-1")
+    store.add_batch(subs.filter(F.col("submission_id") % 3 != 1), inp.lookup, "b-2")
+    store.add_batch(subs.filter(F.col("submission_id") % 3 != 1), inp.lookup, "b-2")
+    store.add_batch(subs, inp.lookup, "b-3")
+    target = str(tmp_path / "compacted")
+    store.compact(target, "2024-05-01")
+    last = F.lit("2024-05-01").cast("date")
+    compacted_usage = spark.read.parquet(os.path.join(target, "card_usage_daily"))
+    compacted_counts = spark.read.parquet(os.path.join(target, "deck_counts_daily"))
+    assert _same(compacted_usage.select(*inp.daily.columns), inp.daily.filter(F.col("day") <= last))
+    assert _same(compacted_counts.select(*inp.deck_counts.columns), inp.deck_counts.filter(F.col("day") <= last))
+
+
+def test_compact_daily_store_job(spark, sf_dir):
+    expected = usage_jobs.daily_card_usage(spark, sf_dir).filter(F.col("day") <= F.lit("2024-05-15").cast("date"))
+    assert _same(store_jobs.compact_daily_store(spark, sf_dir), expected)
+
+
 def test_snapshot_replaces_a_date_wholly(spark, tmp_path):
     path = str(tmp_path / "snap")
     rows = spark.createDataFrame(
