@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from decklens.session import cut_lineage, prepare
 
-__all__ = ["arrow_schema", "cut_lineage", "packed", "per_batch", "per_row", "place_in_group", "read", "rows_by_key", "small_table"]
+__all__ = ["arrow_schema", "bounded_sample", "cut_lineage", "packed", "per_batch", "per_row", "place_in_group", "read", "rows_by_key", "small_table"]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,8 +45,9 @@ def packed(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def per_batch(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], Iterable[tuple]]]) -> DataFrame:
-    """Run Python over ``df``, a few megabytes at a time.
+def per_batch(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], Iterable[tuple]]],
+              limit: int = 4 << 20) -> DataFrame:
+    """Run Python over ``df``, at most ``limit`` bytes or one row at a time.
 
     ``make`` is called once per task and returns a function from a batch to output rows.
     """
@@ -55,7 +56,7 @@ def per_batch(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in parts_of(batch):
+            for part in parts_of(batch, limit):
                 yield packed(list(work(part)), target)
 
     return df.mapInArrow(run, schema)
@@ -85,6 +86,12 @@ def rows_by_key(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tupl
         yield key, group
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, chosen by a hash of ``key`` and so the same in every run."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def place_in_group(df: DataFrame, group: str, order: list[str], name: str, parts: int = 256) -> DataFrame:
     """Number the rows of each group from 0 without a gap, also where one group holds most rows.
 
