@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from decklens.session import cut_lineage, prepare
+from decklens.session import broadcast_if_small, cut_lineage, prepare
 
-__all__ = ["arrow_schema", "bounded_sample", "cut_lineage", "packed", "per_batch", "per_row", "place_in_group", "read", "rows_by_key", "small_table"]
+__all__ = ["arrow_schema", "bounded_sample", "cut_lineage", "packed", "per_batch", "per_row", "place_in_group", "read", "rows_by_key", "small_table", "without"]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,6 +86,11 @@ def rows_by_key(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tupl
         yield key, group
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those whose doc_id is in ``rejected``; all columns stay."""
+    return docs.join(broadcast_if_small(cut_lineage(rejected.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at most, chosen by a hash of ``key`` and so the same in every run."""
     share = min(1.0, rows / max(1, df.count()))
