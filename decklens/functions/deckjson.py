@@ -2,7 +2,7 @@
 
 A body ``{"main": [...], "ex": [...], "side": [...]}`` becomes three card lists. A key
 that is missing, null or not a list is an empty zone. An integer element is the card id,
-a string element is read like a deck-text line (leading sign and digits, else 0), and any
+a string element is read like a deck-text line (stripped, then leading sign and digits, else 0), and any
 other element is 0. Other keys are ignored. A body that is not a JSON object is invalid.
 """
 
@@ -11,14 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from decklens.functions.text import col_of, leading_int
+from decklens.functions.text import col_of, leading_int, strip_ascii
 
 ZONES = ["main", "ex", "side"]
 
 
 def parse_json_value(body) -> Column:
-    """The body as a VARIANT, or null when it does not parse."""
-    return F.try_parse_json(col_of(body))
+    """The body as a VARIANT, or null when it does not parse.
+
+    The parser ignores what follows the first value. Only a body that is one value and nothing
+    more parses inside both a list and an object.
+    """
+    c = col_of(body)
+    whole = (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(c))
 
 
 def is_json_object(variant) -> Column:
@@ -28,7 +35,7 @@ def is_json_object(variant) -> Column:
 def _element_id(e: Column) -> Column:
     kind = F.schema_of_variant(e)
     return (F.when(kind == "BIGINT", F.variant_get(e, "$", "bigint"))
-            .when(kind == "STRING", leading_int(F.variant_get(e, "$", "string")))
+            .when(kind == "STRING", leading_int(strip_ascii(F.variant_get(e, "$", "string"))))
             .otherwise(F.lit(0).cast("bigint")))
 
 

@@ -10,7 +10,7 @@ from decklens.functions.text import col_of
 _MICROS_PER_DAY = 86_400_000_000
 # Largest epoch second still inside year 9999.
 _MAX_EPOCH_SECONDS = 253_402_300_799
-_YMD = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})$"
+_YMD = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})\z"
 _RELATIVE_DAYS = {"yesterday": -1, "today": 0, "now": 0, "tomorrow": 1}
 
 
@@ -46,7 +46,7 @@ def day_from_text(time_raw, today) -> Column:
         cond = word == w
         value = F.date_add(today, offset)
         relative = F.when(cond, value) if relative is None else relative.when(cond, value)
-    seconds = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    seconds = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     from_epoch = F.when(seconds <= _MAX_EPOCH_SECONDS, utc_date(F.timestamp_seconds(seconds)))
     resolved = (relative
                 .when(from_epoch.isNotNull(), from_epoch)

@@ -29,13 +29,13 @@ def _fresh_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(dataset_store(spark, data_dir), "runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def submissions_to_daily_usage(spark: SparkSession, data_dir: str, batch_id: str = "full") -> DataFrame:
+def submissions_to_daily_usage(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Ingest every submission into the daily store (decks, quarantine, daily card usage and
-    daily deck counts); returns the stored card-usage table. Rerunning the same batch
-    changes nothing; other batch ids add to it, each submission id counted once."""
+    daily deck counts); returns the stored card-usage table. Each run adds the submissions not
+    stored yet, unless it names an earlier batch, which it then replaces."""
     inp = Inputs(spark, data_dir)
     store = DailyStore(spark, os.path.join(dataset_store(spark, data_dir), "daily"))
-    store.add_batch(inp.submissions, inp.lookup, batch_id)
+    store.add_batch(inp.submissions, inp.lookup, batch_id or uuid.uuid4().hex)
     return store.card_usage()
 
 
@@ -92,14 +92,13 @@ def write_period_snapshot(spark: SparkSession, data_dir: str, dates=("2024-05-14
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Daily close for ``as_of``: from the committed daily tables, store card and deck-count
+    """Daily close for ``as_of``: add new submissions, then from the committed daily tables store card and deck-count
     snapshots, then publish the enriched leaderboard, its summary and the deck-count
     summary. Safe to repeat. Returns the enriched leaderboard."""
     inp = Inputs(spark, data_dir)
     root = dataset_store(spark, data_dir)
     store = DailyStore(spark, os.path.join(root, "daily"))
-    if store._stored("card_usage_daily") is None:
-        store.add_batch(inp.submissions, inp.lookup, "full")
+    store.add_batch(inp.submissions, inp.lookup, f"close-{uuid.uuid4().hex}")  # those not stored yet
     daily = store.card_usage()
     counts = store.deck_counts()
     card_path = table_path(root, "card_usage_period")

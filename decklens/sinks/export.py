@@ -18,9 +18,17 @@ def write_text(df: DataFrame, path: str) -> None:
 
 
 def write_deck_files(decks_text: DataFrame, path: str) -> None:
-    """One ``.ydk``-style text file per deck: a folder ``deck_id=<id>`` holding its text."""
-    (decks_text.select("deck_id", "text").write.mode("overwrite")
-     .partitionBy("deck_id").option("lineSep", "").text(path))
+    """One file ``<deck_id>.ydk`` per deck in the folder or URI ``path``, which all executors
+    must reach. Tasks write the files, so a task that runs again only writes its own anew."""
+    def write(decks):
+        from pyarrow import fs
+        target, folder = fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+        target.create_dir(folder, recursive=True)
+        for deck in decks:
+            with target.open_output_stream(f"{folder}/{deck.deck_id}.ydk") as file:
+                file.write(deck.text.encode())
+
+    decks_text.select("deck_id", "text").foreachPartition(write)
 
 
 def report_document(summary: DataFrame, as_of) -> DataFrame:

@@ -26,6 +26,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever storage its URI names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
