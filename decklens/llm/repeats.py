@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.llm.common import arrow_schema, cut_lineage, packed, parts_of, per_batch, read, rows_by_key, rows_of
-from decklens.session import broadcast_if_small
 
 MIN_BYTES, GRAM = 200, 40
 #: Bits of the filter that spares most anchors seen once; it never drops a repeated one.
@@ -129,42 +128,57 @@ def repeated_filter(docs: DataFrame) -> np.ndarray:
                 if own:
                     yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(own), return_counts=True)], schema=schema)
 
+    size = 1 << FILTER_BITS - 6
+    out = arrow_schema("part int, bits binary")
+
+    def fill(batches):
+        parts = defaultdict(lambda: np.zeros(size, bool))
+        for batch in batches:
+            part, bit = (batch.column(i).to_numpy() for i in range(2))
+            for p in np.unique(part):
+                parts[int(p)][bit[part == p]] = True
+        yield packed([(p, np.packbits(bits, bitorder="little").tobytes()) for p, bits in parts.items()], out)
+
     seen = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     bit = F.pmod(F.col("anchor"), F.lit(1 << FILTER_BITS))
-    words = (seen.groupBy(F.floor(bit / 32).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {1 << FILTER_BITS}) % 32 as int))")).alias("bits")).toPandas())
-    bitmap = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bitmap
+    parts = seen.select(F.floor(bit / size).cast("int").alias("part"), (bit % size).alias("bit")).repartition("part")
+    bitmap = np.zeros((64, size // 8), np.uint8)
+    for part, bits in parts.mapInArrow(fill, "part int, bits binary").collect():  # 64 rows, whatever the input
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
-def shared_pieces(docs: DataFrame) -> DataFrame:
+def shared_pieces(docs: DataFrame, bitmap, with_text: bool) -> DataFrame:
     """Pieces of the texts whose anchor may be repeated; equal ones of a document are one row with several starts."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs))
-
     def make():
+        from xxhash import xxh3_64_intdigest
+
         def each(batch):
             for doc_id, text in rows_of(batch):
                 for at, data, (hashes, places, first, last) in segments(text):
                     bit = hashes & ((1 << FILTER_BITS) - 1)
-                    likely = np.flatnonzero(bitmap.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1)
+                    likely = np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                     raw, found = data.tobytes(), defaultdict(list)
                     for h, p, a, b in zip(*(x[likely].tolist() for x in (hashes, places, first, last))):
                         found[h, p - a, raw[a:b + MIN_BYTES]].append(at + a)
-                    yield from ((*piece, doc_id, starts) for piece, starts in found.items())
+                    for (anchor, lead, piece), starts in found.items():
+                        content = xxh3_64_intdigest(piece, seed=lead) - 2**63
+                        yield anchor, content, lead, piece if with_text else None, doc_id, starts
         return each
 
-    return per_batch(docs.select("doc_id", "text"), "anchor long, lead int, piece binary, doc_id long, starts array<long>", make)
+    return per_batch(docs.select("doc_id", "text"),
+                     "anchor long, content long, lead int, piece binary, doc_id long, starts array<long>", make)
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """All occurrences (doc_id, starts, low, high) of strings of at least MIN_BYTES bytes found more than once.
+    """Where (doc_id, starts, low, high) documents hold strings of at least MIN_BYTES bytes found more than once.
 
-    An occurrence reaches from start + low to start + high for each start. Long repeats come as
-    overlapping parts, one for each anchor.
+    They reach from start + low to start + high for each start. All repeats of a piece hold its
+    anchor, so together they are one stretch; longer ones come as overlapping stretches.
+    Texts of pieces are read anew where they are compared, and never stored.
     """
-    pieces = cut_lineage(shared_pieces(docs).withColumn("content", F.xxhash64("piece", "lead")))
-    distinct = pieces.groupBy("anchor", "content").agg(
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs))
+    distinct = shared_pieces(docs, bitmap, True).groupBy("anchor", "content").agg(
         F.first("piece").alias("piece"), F.first("lead").alias("lead"), F.sum(F.size("starts")).alias("copies"))
     schema = arrow_schema("anchor long, content long, low int, high int")
 
@@ -173,8 +187,12 @@ def repeats(docs: DataFrame) -> DataFrame:
         for (anchor,), members in rows_by_key(batches, 1):
             if len(members) == 1 and members[0][3] == 1:
                 continue
-            groups = maximal_repeats([m[1:] for m in members])
-            rows += {(anchor, members[i][0], low, high) for group in groups for i, low, high in group}
+            reach = {}
+            for group in maximal_repeats([m[1:] for m in members]):
+                for i, low, high in group:
+                    a, b = reach.get(i, (low, high))
+                    reach[i] = min(a, low), max(b, high)
+            rows += [(anchor, members[i][0], low, high) for i, (low, high) in reach.items()]
             if len(rows) > 10_000:
                 yield packed(rows, schema)
                 rows = []
@@ -182,7 +200,8 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     found = (distinct.select("anchor", "content", "piece", "lead", "copies").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(run, "anchor long, content long, low int, high int"))
-    return pieces.select("anchor", "content", "doc_id", "starts").join(found, ["anchor", "content"]).select("doc_id", "starts", "low", "high")
+    places = shared_pieces(docs, bitmap, False).select("anchor", "content", "doc_id", "starts")
+    return places.join(found, ["anchor", "content"]).select("doc_id", "starts", "low", "high")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -207,7 +226,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 yield doc_id, len(data), int(gone.sum()), runs, data[~gone].tobytes()
         return cut
 
-    joined = docs.select("doc_id", "text").join(broadcast_if_small(spans, 200_000), "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return per_batch(joined, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", make)
 
 
