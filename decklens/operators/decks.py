@@ -58,6 +58,17 @@ def zone_card_copies(decks: DataFrame, keep=()) -> DataFrame:
             .select("deck_id", *keep, "e.zone", "e.card_id", "e.copies"))
 
 
+def split_zone_copies(decks: DataFrame, lookup: DataFrame, keep=()) -> DataFrame:
+    """``zone_card_copies`` after the extra-deck split, from decks not split yet: the cards
+    that the split would move only change their zone, so no deck is taken apart."""
+    ex_empty = F.size(F.coalesce("ex", F.array().cast("array<bigint>"))) == 0
+    copies = zone_card_copies(decks.withColumn("ex_empty", ex_empty), keep=[*keep, "ex_empty"])
+    flags = lookup.select("card_id", cb.is_extra_deck("card_type").alias("is_x"))
+    moved = (F.col("zone") == "main") & F.col("ex_empty") & F.col("is_x")
+    return copies.join(flags, "card_id", "left").select(
+        "deck_id", *keep, F.when(moved, "ex").otherwise(F.col("zone")).alias("zone"), "card_id", "copies")
+
+
 def main_category(card_type: Column) -> Column:
     """Category of a main-list card: monster, spell, trap, else unknown (extra-deck cards
     are not handled here)."""

@@ -131,11 +131,12 @@ def backfill_card_usage(daily: DataFrame, first, last, periods=("week", "halfmon
     return rollup(daily, windows, day_range=(lo, last)).select(*PERIOD_COLUMNS)
 
 
-def period_deck_counts(counts: DataFrame, as_of, periods=("day", "week", "halfmonth", "month", "season")) -> DataFrame:
-    """Daily deck counts rolled up per source over each period ending at ``as_of``."""
+def period_deck_counts(counts: DataFrame, as_of, periods=("day", "week", "halfmonth", "month", "season"),
+                       key=("source",)) -> DataFrame:
+    """Daily deck counts rolled up per ``key`` over each period ending at ``as_of``."""
     spark = counts.sparkSession
     windows = windows_for_dates(_as_of_frame(spark, as_of), periods)
-    out = rollup(counts, windows, key=["source"], measures=["deck_count"],
+    out = rollup(counts, windows, key=key, measures=["deck_count"],
                  day_range=_single_day_range(as_of, periods))
     return (out.filter(F.col("deck_count") > 0)
-            .select("as_of", "period", "period_days", "source", "deck_count"))
+            .select("as_of", "period", "period_days", *key, "deck_count"))

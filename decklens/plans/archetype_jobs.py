@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decklens.config import DEFAULT_TOP_N
 from decklens.operators import archetypes as arch
-from decklens.operators import ranking
+from decklens.operators import ranking, trends
 from decklens.plans.inputs import DEFAULT_AS_OF, Inputs
 from decklens.session import dataset_store
 from decklens.sinks.store import read_stored, table_path, write_table
@@ -96,3 +96,10 @@ def archetype_leaderboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     inp = Inputs(spark, data_dir)
     cells = ranking.cell_usage(inp.daily, as_of)
     return arch.archetype_leaderboard(cells, arch.archetype_members(_entries(inp), inp.datas), n)
+
+
+def archetype_deck_share(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each archetype's share of all decks per period and play mode."""
+    inp = Inputs(spark, data_dir)
+    entries = _entries(inp)
+    return trends.archetype_deck_share(inp.parsed, arch.archetype_members(entries, inp.datas), entries, as_of)

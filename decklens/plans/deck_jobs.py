@@ -73,19 +73,20 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_card_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies per deck, zone and card."""
-    return deck_ops.zone_card_copies(Inputs(spark, data_dir).decks)
+    inp = Inputs(spark, data_dir)
+    return deck_ops.split_zone_copies(inp.parsed, inp.lookup)
 
 
 def classify_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage category of every card of every deck."""
     inp = Inputs(spark, data_dir)
-    return deck_ops.classify_cards(deck_ops.zone_card_copies(inp.decks), inp.lookup)
+    return deck_ops.classify_cards(deck_ops.split_zone_copies(inp.parsed, inp.lookup), inp.lookup)
 
 
 def usage_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five usage measures per deck, category and card."""
     inp = Inputs(spark, data_dir)
-    return deck_ops.usage_vector(deck_ops.classify_cards(deck_ops.zone_card_copies(inp.decks), inp.lookup))
+    return deck_ops.usage_vector(deck_ops.classify_cards(deck_ops.split_zone_copies(inp.parsed, inp.lookup), inp.lookup))
 
 
 def deck_card_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.config import DEFAULT_TOP_N
-from decklens.operators import catalog, periods, ranking, usage
+from decklens.operators import catalog, periods, ranking, trends, usage
 from decklens.plans.inputs import DEFAULT_AS_OF, Inputs, utc_micros
 from decklens.sources import submissions as subs
 
@@ -91,3 +91,9 @@ def combine_usage_tables(spark: SparkSession, data_dir: str, split_at="2024-03-0
     a = usage.daily_card_usage(subs.parsed_decks(inp.submissions.filter(arrival < cut)), inp.lookup)
     b = usage.daily_card_usage(subs.parsed_decks(inp.submissions.filter(arrival >= cut)), inp.lookup)
     return usage.combine_usage_tables(a, b)
+
+
+def card_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rising and falling cards: each trailing period against the one before it."""
+    inp = Inputs(spark, data_dir)
+    return trends.card_trends(inp.daily, inp.deck_counts, as_of)
