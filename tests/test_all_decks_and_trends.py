@@ -81,3 +81,12 @@ def test_archetype_shares_cover_all_decks(spark, sf_dir):
     totals = shares.groupBy("period", "source").agg(F.sum("deck_count").alias("deck_count"), F.sum("share").alias("share"))
     assert totals.filter("abs(share - 1) > 1e-9").count() == 0
     assert _same(totals.drop("share"), usage_jobs.period_deck_counts(spark, sf_dir).select("period", "source", "deck_count"))
+
+
+def test_one_huge_deck_is_counted_exactly(spark):
+    # Made up for the test: 50,000 entries of 40,000 cards, far too many to compare each with each.
+    ids = F.transform(F.sequence(F.lit(0), F.lit(49_999)), lambda i: (i * 7 % 40_000).cast("bigint"))
+    deck = spark.range(1).select(F.lit(1).alias("deck_id"), ids.alias("main"), F.array().cast("array<bigint>").alias("ex"),
+                                 F.lit(None).cast("array<bigint>").alias("side"))
+    counts = deck_ops.zone_card_copies(deck).groupBy("copies").count()
+    assert {r.copies: r["count"] for r in counts.collect()} == {1: 30_000, 2: 10_000}
