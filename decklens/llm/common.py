@@ -87,7 +87,7 @@ def rows_by_key(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tupl
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``rejected``; all columns stay."""
+    """``docs`` without those whose doc_id is in ``rejected``; all columns stay, and so do rows without doc_id."""
     return docs.join(broadcast_if_small(cut_lineage(rejected.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -93,11 +93,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     Gives vec_id, n_links, component_id (smallest vec_id that links lead to) and kept. Equal
     vectors are one row until the end. Vectors without label, null, zero or with components that
-    are null or not finite link with nothing; so do vectors of different length. ``vec_id`` must
-    be unique.
+    are null or not finite link with nothing; so do those without vec_id and vectors of different
+    length. Rows that repeat a vec_id count as one vector, and each gets its result.
     """
     finite = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    usable = vectors.filter(F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
+    usable = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
 
     def pack():
         def each(batch):
@@ -107,7 +107,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                 yield vec_id, f"{label}/{b - a}", (data[a:b] + np.float32(0)).tobytes()
         return each
 
-    plain = cut_lineage(per_batch(usable.select("vec_id", "label", F.col("embedding").cast("array<float>")), "vec_id long, space string, vector binary", pack))
+    plain = cut_lineage(per_batch(usable.select("vec_id", "label", F.col("embedding").cast("array<float>")), "vec_id long, space string, vector binary", pack)
+                        .dropDuplicates(["vec_id"]))
     distinct = cut_lineage(plain.groupBy("space", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
     bits, keys = bucket_plan(distinct.count(), cosine)
 

@@ -108,11 +108,12 @@ def places_of(packed: list[tuple[int, tuple[int, ...]]]) -> list[tuple[int, int,
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (doc_id, piece, length from 1 to ``capacity``).
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, as ``token_pieces`` gives them with lengths up to ``capacity``.
 
     The driver sees one count per length. Each piece then finds its place by its rank among the
-    pieces of its length. An empty table gives an empty table.
+    pieces of its length. An empty table gives an empty table, and further columns are left out.
     """
+    pieces = pieces.select("doc_id", "piece", "start", "length", "ids_crc32")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = small_table(pieces.sparkSession, places_of(pack_lengths(counts, capacity)),
                          "length long, first long, past long, sequence long, offset long")

@@ -108,7 +108,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every piece of personal data in ``text`` replaced by its surrogate.
 
     One entity has one surrogate in all documents, and two never share one. All columns are kept;
-    ``doc_id`` may repeat. A null text stays null.
+    ``doc_id`` may repeat or be null. A null text stays null.
     """
     # Most texts have neither a figure, an @ nor a title: a quick look spares them the long pattern.
     text = F.col("text")
@@ -124,8 +124,11 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     def stand_in(entity: Column) -> Column:
         return F.coalesce(F.col("moved_entities")[entity], surrogate(entity, F.lit(0), key))
     woven = F.zip_with(between, F.transform(found, stand_in), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    joined = docs.join(broadcast_if_small(own), docs["doc_id"] == F.col("moved_doc"), "left")
-    return joined.withColumn("text", F.when(likely, F.array_join(woven, "")).otherwise(text)).drop("moved_doc", "moved_entities")
+    # The other columns wait in a struct, so that their names cannot clash with those used here.
+    aside = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    joined = aside.join(broadcast_if_small(own), F.col("doc_id").eqNullSafe(F.col("moved_doc")), "left")
+    replaced = F.when(likely, F.array_join(woven, "")).otherwise(text)
+    return joined.select(*(replaced.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:

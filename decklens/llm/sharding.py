@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from decklens.llm.common import cut_lineage, place_in_group, read, small_table
 
 
+#: Columns that dealing adds, the last four only for the time being.
+ADDED = ("shard", "slot", "ring_cell", "ring_part", "slot_part", "slot_before")
+
+
 def ring_points(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """The virtual nodes of all shards as sorted (position, shard); a shard's do not depend on the others."""
     place = lambda s, v: int.from_bytes(hashlib.blake2b(f"{s}/{v}".encode(), digest_size=8).digest(), "big")
@@ -54,10 +58,11 @@ def deal_to_shards(rows: DataFrame, key: str, size: str, order: list[str], shard
     a shard's mean is split into ``n_parts`` parts by ``order``, which must tell rows apart:
     so one key may hold most rows. The driver sees the sizes of the ring's cells, a table that
     does not grow with the data, never a row. An empty table gives an empty table; a null key
-    is a key like any other.
+    is a key like any other. Columns of ``rows`` that have one of the names in ``ADDED`` are
+    replaced.
     """
     spark = rows.sparkSession
-    on_ring = rows.withColumn("ring_cell", F.pmod(F.xxhash64(key), F.lit(n_cells)).cast("int"))
+    on_ring = rows.drop(*ADDED).withColumn("ring_cell", F.pmod(F.xxhash64(key), F.lit(n_cells)).cast("int"))
     part = F.pmod(F.xxhash64(*order), F.lit(n_parts)).cast("int")
     whole = [(r[0], r[1]) for r in on_ring.groupBy("ring_cell").agg(F.sum(size)).collect()]
     limit = sum(n for _, n in whole) / shards / 2
