@@ -2,8 +2,8 @@
 
 A rollup is described by a small table of windows ``(as_of, period, period_days, lo, hi)``
 covering the days ``lo < day <= hi``. The windows are expanded into their days (at most
-92 per window) and equi-joined to the daily table on ``day``: the window side is tiny
-and its size follows from the parameters, so it is broadcast, and the daily table is
+92 per window) and equi-joined to the daily table on ``day``: the window side is small
+unless the parameters span decades, so it is broadcast after a check of its size, and the daily table is
 scanned once with a literal day range that prunes partitions and row groups. The sum
 after the join is a partial-then-final hash aggregate.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from decklens.config import PERIOD_DAYS, TRAILING_PERIODS
 from decklens.operators.usage import sum_measures
 from decklens.schemas import MEASURES
+from decklens.session import broadcast_if_small
 
 ROLLUP_KEY = ["card_id", "category", "source"]
 PERIOD_COLUMNS = ["as_of", "period", "period_days", "card_id", "category", "source"] + MEASURES
@@ -73,17 +74,18 @@ def window_days(windows: DataFrame) -> DataFrame:
 
 
 def rollup(daily: DataFrame, windows: DataFrame, key=ROLLUP_KEY, measures=MEASURES,
-           day_range: tuple | None = None) -> DataFrame:
+           day_range: tuple | None = None, only: Column | None = None) -> DataFrame:
     """Sum ``measures`` of ``daily`` over each window, by ``key``.
 
     ``day_range`` = ``(lo, hi)`` literal bounds of all windows, when known, restricts the
-    daily scan before the join.
+    daily scan before the join. ``only`` is a condition on the columns of both, for windows that
+    leave out some rows of their days.
     """
     if day_range is not None:
         lo, hi = day_range
         daily = daily.filter((F.col("day") > F.lit(to_date(lo))) & (F.col("day") <= F.lit(to_date(hi))))
-    days = F.broadcast(window_days(windows))
-    return (daily.join(days, "day")
+    joined = daily.join(broadcast_if_small(window_days(windows)), "day")
+    return ((joined if only is None else joined.filter(only))
             .groupBy("as_of", "period", "period_days", *key)
             .agg(*sum_measures(measures)))
 

@@ -44,8 +44,12 @@ def cell_usage(daily: DataFrame, as_of, periods=PERIODS) -> DataFrame:
 
 def top_cards(daily: DataFrame, as_of, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``n`` most played cards per period, play mode and category on ``as_of``."""
-    cells = cell_usage(daily, as_of)
-    return rank_within(cells, CELL, n).select(*TOP_COLUMNS)
+    return top_of_cells(cell_usage(daily, as_of), n)
+
+
+def top_of_cells(cells: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The ``n`` most played cards of each published cell of period usage."""
+    return rank_within(report_scope(cells), CELL, n).select(*TOP_COLUMNS)
 
 
 def enrich_leaderboard(top: DataFrame, datas: DataFrame, texts: DataFrame,

@@ -69,7 +69,8 @@ def merge_deck_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_daily_store(spark: SparkSession, data_dir: str, through=DEFAULT_AS_OF) -> DataFrame:
     """Monthly batches merged into a new daily store, then the days up to ``through``
-    rewritten as one compacted card-usage table in a new location; returns that table."""
+    rewritten as one compacted card-usage table in a new location, where the store reads them
+    from then on; returns that table."""
     root = _fresh_folder(spark, data_dir, "compact")
     store = _monthly_batches(spark, data_dir, os.path.join(root, "daily"))
     target = os.path.join(root, "compacted")
@@ -106,7 +107,10 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n:
     count_path = table_path(root, "deck_counts_period")
     write_snapshot(periods.period_deck_counts(counts, as_of), count_path, as_of, PERIODS)
 
-    top = ranking.top_cards(daily, as_of, n)
+    # The longer periods are ranked from the snapshot just stored, only the day itself from the daily table.
+    stored = read_period_snapshot(spark, card_path, periods.PERIOD_COLUMNS, "card_id")
+    longer = stored.filter(F.col("as_of") == F.lit(periods.to_date(as_of)))
+    top = ranking.top_of_cells(longer.unionByName(periods.periods_card_usage(daily, as_of, ["day"])), n)
     enriched = ranking.enrich_leaderboard(top, inp.datas, inp.texts)
     leaderboard_path = table_path(root, f"leaderboard/as_of={as_of}")
     write_table(enriched, leaderboard_path)
