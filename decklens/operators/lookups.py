@@ -1,20 +1,21 @@
 """Answers to stored lookup requests: one card's usage, leaderboard slices, deck counts.
 
-Every request carries its own date, so the rollups are computed only for the distinct
-``(as_of, period)`` windows the requests name. Those windows are expanded into their days
-(at most 92 each) and joined to the daily table on ``day``; the window side is bounded by
-the number of distinct request dates times five periods.
+Every request carries its own date, so the rollups are computed only for the distinct cells
+(date, period, play mode and category) that the requests name. Those cells are expanded into
+their days (at most 92 each) and joined to the daily table on day, play mode and category.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.config import DEFAULT_TOP_N, PERIOD_DAYS, REPORT_CATEGORIES, REPORT_SOURCES
 from decklens.functions.dims import normalize_category, normalize_period, normalize_source
 from decklens.functions.timeparse import with_event_day
-from decklens.operators.periods import quarter_start, window_days
+from decklens.operators.periods import quarter_start
 from decklens.operators.ranking import CELL, rank_within
 from decklens.operators.usage import report_scope, sum_measures
 from decklens.schemas import MEASURES
@@ -41,17 +42,16 @@ def _lower_bound(as_of: Column, period: Column) -> Column:
     return out
 
 
-def requested_windows(reqs: DataFrame) -> DataFrame:
-    """Distinct ``(as_of, period)`` windows named by requests."""
-    pairs = reqs.select("as_of", "period").distinct()
-    return pairs.select("as_of", "period", F.lit(0).alias("period_days"),
-                        _lower_bound(F.col("as_of"), F.col("period")).alias("lo"), F.col("as_of").alias("hi"))
-
+def usage_of_cells(daily: DataFrame, reqs: DataFrame, cell: list[str], key: list[str], measures: list[str]) -> DataFrame:
+    """Sums of ``daily`` by ``key`` for each distinct ``(as_of, period, *cell)`` that requests name.
 
-def windowed(daily: DataFrame, windows: DataFrame, key, measures) -> DataFrame:
-    days = broadcast_if_small(window_days(windows).drop("period_days"))
-    return (daily.join(days, "day")
-            .groupBy("as_of", "period", *key)
+    The cell's columns are part of the join key, so no other cell is expanded or summed.
+    """
+    first = F.date_add(_lower_bound(F.col("as_of"), F.col("period")), 1)
+    days = (reqs.select("as_of", "period", *cell).distinct().filter(first <= F.col("as_of"))
+            .withColumn("day", F.explode(F.sequence(first, F.col("as_of")))))
+    return (daily.join(broadcast_if_small(days), ["day", *cell])
+            .groupBy("as_of", "period", *cell, *key)
             .agg(*sum_measures(measures)))
 
 
@@ -66,10 +66,7 @@ def card_usage_lookup(requests: DataFrame, daily: DataFrame) -> DataFrame:
     reqs = (normalized_requests(requests, "card")
             .withColumn("card_id", _card_id_of(F.col("card_raw")))
             .filter(F.col("card_id").isNotNull()))
-    cells = reqs.select("as_of", "period", "source", "category").distinct()
-    usage = windowed(daily, requested_windows(reqs), ["card_id", "category", "source"], MEASURES)
-    wanted = usage.join(broadcast_if_small(cells), CELL, "left_semi")
-    ranked = rank_within(wanted, CELL)
+    ranked = rank_within(usage_of_cells(daily, reqs, ["source", "category"], ["card_id"], MEASURES), CELL)
     joined = reqs.join(ranked, CELL + ["card_id"], "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -102,8 +99,7 @@ def leaderboard_slice(requests: DataFrame, daily: DataFrame, n: int = DEFAULT_TO
     picks = (reqs.select("request_id", "as_of", "period",
                          F.explode(_slice_selection()).alias("cell"))
              .select("request_id", "as_of", "period", "cell.source", "cell.category"))
-    usage = windowed(report_scope(daily), requested_windows(reqs), ["card_id", "category", "source"], MEASURES)
-    top = rank_within(usage, CELL, n)
+    top = rank_within(usage_of_cells(report_scope(daily), picks, ["source", "category"], ["card_id"], MEASURES), CELL, n)
     return (picks.join(top, CELL)
             .select("request_id", "as_of", "period", "source", "category", F.col("rank").cast("int").alias("rank"),
                     "card_id", *MEASURES))
@@ -115,7 +111,7 @@ def deck_count_lookup(requests: DataFrame, deck_counts: DataFrame) -> DataFrame:
     reqs = normalized_requests(requests, "count")
     blank = F.col("source_raw").isNull() | (F.col("source_raw") == "")
     reqs = reqs.withColumn("source", F.when(blank, F.lit("all")).otherwise(F.col("source")))
-    per_source = windowed(deck_counts, requested_windows(reqs), ["source"], ["deck_count"])
+    per_source = usage_of_cells(deck_counts, reqs, [], ["source"], ["deck_count"])
     totals = per_source.groupBy("as_of", "period").agg(F.sum("deck_count").cast("bigint").alias("deck_count"))
     counts = per_source.unionByName(totals.withColumn("source", F.lit("all")))
     return (reqs.join(counts, ["as_of", "period", "source"], "left")
@@ -142,3 +138,21 @@ def answer_usage_requests(requests: DataFrame, daily: DataFrame, deck_counts: Da
         F.lit(None).cast("string").alias("category"), F.lit(None).cast("int").alias("rank"), null_long.alias("card_id"),
         *[null_long.alias(m) for m in MEASURES], "deck_count")
     return cards.unionByName(slices).unionByName(counts).select(*ANSWER_COLUMNS)
+
+
+LISTED = ["source", "category", "rank", "card_id"] + MEASURES
+
+
+def report_answers(requests: DataFrame, daily: DataFrame, deck_counts: DataFrame) -> DataFrame:
+    """One row per request of any kind: its ``deck_count``, or its ``cards`` as an ordered list
+    (at most ten leaderboards long, and empty where nothing is found)."""
+    rows = card_usage_lookup(requests, daily).select("request_id", *LISTED).unionByName(
+        leaderboard_slice(requests, daily).select("request_id", *LISTED))
+    lists = rows.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(*LISTED))).alias("cards"))
+    asked = reduce(DataFrame.unionByName, [
+        normalized_requests(requests, kind).select("request_id", F.lit(kind).alias("kind"), "as_of", "period")
+        for kind in ("card", "count", "slice")])
+    counts = deck_count_lookup(requests, deck_counts).select("request_id", "deck_count")
+    return (asked.join(lists, "request_id", "left").join(counts, "request_id", "left")
+            .select("request_id", "kind", "as_of", "period", "deck_count",
+                    F.coalesce("cards", F.array().cast(lists.schema["cards"].dataType)).alias("cards")))
