@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from decklens.llm.common import cut_lineage, per_batch, place_in_group, read, small_table
 from decklens.llm.tokens import WordTokens, default_ranks
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class Sizes:
@@ -111,9 +110,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, as ``token_pieces`` gives them with lengths up to ``capacity``.
 
     The driver sees one count per length. Each piece then finds its place by its rank among the
-    pieces of its length. An empty table gives an empty table, and further columns are left out.
+    pieces of its length. The ``ids`` of a sequence are those of its pieces, joined by ``offset``.
+    An empty table gives an empty table, and further columns are left out.
     """
-    pieces = pieces.select("doc_id", "piece", "start", "length", "ids_crc32")
+    pieces = pieces.select("doc_id", "piece", "start", "length", "ids")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = small_table(pieces.sparkSession, places_of(pack_lengths(counts, capacity)),
                          "length long, first long, past long, sequence long, offset long")
@@ -128,7 +128,7 @@ def token_pieces(docs: DataFrame, capacity: int, ranks: str | None = None) -> Da
     """Cut each document's token ids, closed by id 0, into pieces of at most ``capacity``.
 
     Only longer documents are cut: full pieces, with the shorter one first. Null texts are empty
-    and make one piece of length 1.
+    and make one piece of length 1. ``ids`` holds 4 bytes for each id, the lowest first.
     """
     path = ranks or default_ranks()
 
@@ -143,7 +143,7 @@ def token_pieces(docs: DataFrame, capacity: int, ranks: str | None = None) -> Da
                 first, n = last, len(own) // 4
                 start, end, piece = 0, n % capacity or capacity, 0
                 while start < n:
-                    yield doc_id, piece, start, end - start, zlib.crc32(own[4 * start:4 * end])
+                    yield doc_id, piece, start, end - start, own[4 * start:4 * end]
                     start, end, piece = end, end + capacity, piece + 1
         return cut
 
@@ -151,6 +151,6 @@ def token_pieces(docs: DataFrame, capacity: int, ranks: str | None = None) -> Da
 
 
 def pack_documents(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:
-    """All documents as token pieces packed into sequences of at most ``capacity`` tokens."""
+    """Where the token pieces of all documents lie in sequences of at most ``capacity`` tokens, with checksums of their ids."""
     return pack(cut_lineage(token_pieces(read(spark, data_dir, "documents"), capacity)), capacity).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
