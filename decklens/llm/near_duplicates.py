@@ -103,11 +103,29 @@ def links_in_blocks(placed: DataFrame, docs: DataFrame, similarity: float) -> Da
             .sortWithinPartitions("cluster", "block").mapInArrow(run, "a long, b long"))
 
 
+def pairs_of_blocks(joined: DataFrame) -> DataFrame:
+    """Blocks (node, cluster, block) in which all members outside a cluster's main component meet all other members.
+
+    Both the main component and the rest are dealt to parts of bounded size. A block is a pair
+    of parts, at least one of them from the rest, so it is bounded too.
+    """
+    main = (joined.groupBy("cluster", "component").count().groupBy("cluster")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    marked = joined.join(main, "cluster").withColumn("apart", F.col("component") != F.col("main"))
+    parts = lambda apart: F.ceil(F.sum(F.when(F.col("apart") == apart, F.col("n_shingles"))) / BLOCK_SHINGLES)
+    sizes = marked.groupBy("cluster").agg(parts(True).alias("rest"), parts(False).alias("mains")).filter("rest > 0")
+    dealt = marked.join(sizes, "cluster").withColumn("part", F.when(F.col("apart"), F.pmod(F.xxhash64("node"), "rest")).otherwise(
+        F.col("rest") + F.pmod(F.xxhash64("node"), "mains")))
+    last = F.when(F.col("apart"), F.col("rest") + F.col("mains")).otherwise(F.col("rest")) - 1
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).filter("other <> part")
+            .select("node", "cluster", (F.least("part", "other") * (F.col("rest") + F.col("mains")) + F.greatest("part", "other")).alias("block")))
+
+
 def confirmed_links(clusters: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links that connect each cluster (node, cluster, n_shingles) just as all its links would.
 
     A large cluster is dealt to blocks which share a few pivots. Whatever these do not join to
-    the cluster's main component then meets every block, so no link is lost.
+    the cluster's main component then meets all other members in pairs of blocks, so no link is lost.
     """
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     sized = cut_lineage(clusters.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
@@ -119,11 +137,7 @@ def confirmed_links(clusters: DataFrame, docs: DataFrame, similarity: float) ->
     pivots = large.withColumn("nth", F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("node", F.lit(1))))).filter(f"nth <= {PIVOTS}")
     links = cut_lineage(links_in_blocks(first.unionByName(pivots.select("node", "cluster", everywhere)).distinct(), docs, similarity))
     joined = large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = (joined.groupBy("cluster", "component").count().groupBy("cluster")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    apart = joined.join(main, "cluster").filter("component <> main").select("node", "cluster", everywhere)
-    again = large.select("node", "cluster", F.col("own").alias("block")).unionByName(apart).distinct()
-    return links.unionByName(links_in_blocks(again, docs, similarity))
+    return links.unionByName(links_in_blocks(cut_lineage(pairs_of_blocks(joined)), docs, similarity))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
