@@ -3,8 +3,7 @@
 A card database (``<locale>.cdb``) holds a ``datas`` table (card numbers) and a ``texts``
 table (``id, name, desc`` and more). Each file is opened from its bytes inside a task with
 the standard ``sqlite3`` module; the rows come back as one Arrow batch per file. The card
-numbers are the same in every locale's database, so the data table is taken from the
-primary locale.
+numbers are the same in every locale's database, so each card's are taken from any that has it.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ def _read_databases(batches):
 
     schema = to_arrow_schema(DB_ROWS)
     cols = ", ".join(f"d.{c}" if c != "def" else 'd."def"' for c in NUMBER_COLUMNS)
-    query = f"SELECT {cols}, t.name, t.\"desc\" FROM datas d JOIN texts t ON t.id = d.id"
+    query = f"SELECT {cols}, t.name, t.\"desc\" FROM datas d LEFT JOIN texts t ON t.id = d.id"
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             locale = os.path.basename(path).rsplit(".", 1)[0]
@@ -54,10 +53,10 @@ def read_card_databases(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(_read_databases, DB_ROWS)
 
 
-def split_catalog(rows: DataFrame, primary_locale: str = PRIMARY_LOCALE) -> tuple[DataFrame, DataFrame]:
-    """``(card_datas, card_texts)`` from imported rows."""
-    datas = rows.filter(F.col("locale") == primary_locale).select(*NUMBER_COLUMNS).distinct()
-    texts = rows.select("locale", "id", "name", "description").distinct()
+def split_catalog(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(card_datas, card_texts)`` from imported rows. Cards without a text keep their numbers."""
+    datas = rows.select(*NUMBER_COLUMNS).dropDuplicates(["id"])
+    texts = rows.filter("name IS NOT NULL OR description IS NOT NULL").select("locale", "id", "name", "description").distinct()
     return datas, texts
 
 
