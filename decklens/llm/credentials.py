@@ -35,11 +35,11 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, encoding, known: list[tuple[int, int, int]], max_ratio: float) -> list[tuple[int, int, int]]:
-    """Long strings of letters and digits with few characters per token that no known span covers."""
+    """Long strings of letters, digits or both with few characters per token that no known span covers."""
     found = []
     for m in RUN.finditer(text):
         run = m[0]
-        if (any(c.isdigit() for c in run) and not HARMLESS.fullmatch(run)
+        if (not HARMLESS.fullmatch(run)
                 and len(run) <= max_ratio * len(encoding.encode_ordinary(run))
                 and not any(a < m.end() and m.start() < b for a, _, b in known)):
             found.append((m.start(), 3, m.end()))
