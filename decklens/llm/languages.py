@@ -93,14 +93,14 @@ def viterbi(scores: np.ndarray, code: np.ndarray, starts: np.ndarray, penalty: f
     active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
     best = np.zeros((len(length), scores.shape[1]), np.float32)
     stays = np.zeros((len(code), scores.shape[1]), bool)
-    came = np.zeros(len(code), np.int8)
+    came = np.zeros(len(code), np.int16)
     for step, k in enumerate(active):
         at, now = first[:k] + step, best[:k]
         came[at] = now.argmax(axis=1)
         changed = now.max(axis=1, keepdims=True) - penalty
         stays[at] = now >= changed
         best[:k] = np.maximum(now, changed) + scores[code[at]]
-    label, current = np.zeros(len(code), np.int8), best.argmax(axis=1).astype(np.int8)
+    label, current = np.zeros(len(code), np.int16), best.argmax(axis=1).astype(np.int16)
     for step in range(len(active) - 1, -1, -1):
         k = active[step]
         at, now = first[:k] + step, current[:k]
