@@ -55,20 +55,24 @@ def deal_to_shards(rows: DataFrame, key: str, size: str, order: list[str], shard
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to ``rows``.
 
     Rows with equal ``key`` share a ring cell and so a shard. Only a cell heavier than half
-    a shard's mean is split into ``n_parts`` parts by ``order``, which must tell rows apart:
-    so one key may hold most rows. The driver sees the sizes of the ring's cells, a table that
-    does not grow with the data, never a row. An empty table gives an empty table; a null key
+    a shard's mean is split into ``n_parts`` parts, and there only a key that is as heavy itself
+    is split by ``order``, which must tell rows apart: so one key may hold most rows. The driver
+    sees the sizes of the ring's cells, a table that does not grow with the data, never a row. An empty table gives an empty table; a null key
     is a key like any other. Columns of ``rows`` that have one of the names in ``ADDED`` are
     replaced.
     """
     spark = rows.sparkSession
     on_ring = rows.drop(*ADDED).withColumn("ring_cell", F.pmod(F.xxhash64(key), F.lit(n_cells)).cast("int"))
-    part = F.pmod(F.xxhash64(*order), F.lit(n_parts)).cast("int")
     whole = [(r[0], r[1]) for r in on_ring.groupBy("ring_cell").agg(F.sum(size)).collect()]
     limit = sum(n for _, n in whole) / shards / 2
     heavy = [c for c, n in whole if n > limit]  # at most 2 x shards cells
     cells = [(c, 0, n) for c, n in whole if n <= limit]
+    part = F.lit(0)
     if heavy:
+        hashed = F.xxhash64(key)
+        keys = on_ring.filter(F.col("ring_cell").isin(heavy)).groupBy(hashed.alias("hashed")).agg(F.sum(size).alias("n"))
+        hot = [r[0] for r in keys.filter(F.col("n") > limit).collect()]  # at most 2 x shards keys
+        part = F.pmod(F.when(hashed.isin(hot), F.xxhash64(*order)).otherwise(F.xxhash64(hashed)), F.lit(n_parts)).cast("int")
         split = on_ring.filter(F.col("ring_cell").isin(heavy)).groupBy("ring_cell", part.alias("part"))
         cells += [tuple(r) for r in split.agg(F.sum(size)).collect()]
     chosen = fill_shards(cells, n_cells, shards)
