@@ -24,6 +24,11 @@ COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 NEXT = r"(?:\)?[ ./-]?\(?\d)"
 PHONES = [
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}",
+    # With a country code, in any grouping: as many figures as the country has, where that is fixed.
+    rf"(?:\+|00(?=[1-9]\d{{0,2}}[ .-]))(?:[17]{NEXT}{{10}}|3[34](?: ?\(0\))?{NEXT}{{9}}|[2-9]\d{NEXT}{{6,12}})",
+    r"0[1-9](?:[ .-]\d{2}){4}",  # French
+    r"[6-9]\d{2}(?: \d{2}){3}",  # Spanish
+    r"\(?0[1-9]\d{1,3}(?:\) ?| ?[/-] ?| )\d{3,4}[ -]?\d{2,4}",  # German
 ]
 #: Kinds of personal data; of two that match at one place, the first counts.
 KINDS = {
@@ -31,7 +36,7 @@ KINDS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "phone": rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)",
     "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{TITLE}{NAME}(?: {NAME})?)",
+    "person": rf"(?<!\p{{L}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{WOMEN}|{MEN}) {NAME})",
 }
 ANY_KIND = "|".join(KINDS.values())
 
