@@ -106,14 +106,16 @@ def places_of(packed: list[tuple[int, tuple[int, ...]]]) -> list[tuple[int, int,
     return out
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, payload: str = "ids") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, as ``token_pieces`` gives them with lengths up to ``capacity``.
 
+    The column ``payload`` goes along with each piece: its ids, or less where the caller needs less.
+
     The driver sees one count per length. Each piece then finds its place by its rank among the
     pieces of its length. The ``ids`` of a sequence are those of its pieces, joined by ``offset``.
     An empty table gives an empty table, and further columns are left out.
     """
-    pieces = pieces.select("doc_id", "piece", "start", "length", "ids")
+    pieces = pieces.select("doc_id", "piece", "start", "length", payload)
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = small_table(pieces.sparkSession, places_of(pack_lengths(counts, capacity)),
                          "length long, first long, past long, sequence long, offset long")
@@ -152,5 +154,6 @@ def token_pieces(docs: DataFrame, capacity: int, ranks: str | None = None) -> Da
 
 def pack_documents(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:
     """Where the token pieces of all documents lie in sequences of at most ``capacity`` tokens, with checksums of their ids."""
-    return pack(cut_lineage(token_pieces(read(spark, data_dir, "documents"), capacity)), capacity).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(read(spark, data_dir, "documents"), capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(cut_lineage(pieces), capacity, payload="ids_crc32").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

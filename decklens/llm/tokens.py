@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = "<|endoftext|>"
 
 
+WHITE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: A space inside a run of white space, or at its end where the text ends. There, tokens can cross the space.
+INNER_SPACE = f"[{WHITE}] ([{WHITE}]|$)"
+
+
 def vocabulary(path: str):
     """A tiktoken encoding from a file of ranks; the special token takes the next free id."""
     import tiktoken
@@ -23,12 +29,28 @@ def vocabulary(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def ids_of_words(words: pa.ListArray, encode: Callable[[list[bytes]], list[array]]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words in a row, and where each list of words begins and the last one ends in them.
+
+    ``encode`` sees every distinct word once.
+    """
+    codes = words.flatten().dictionary_encode()
+    each = encode(codes.dictionary.to_pylist())
+    length = np.fromiter(map(len, each), np.int64, len(each))
+    flat = np.frombuffer(b"".join(each), np.uint32)
+    code = codes.indices.to_numpy()
+    n = length[code]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    ids = flat[np.repeat((np.cumsum(length) - length)[code] - ends[:-1], n) + np.arange(ends[-1])]
+    return ids, ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
+
+
 class WordTokens:
     """Token ids of whole texts.
 
     A token never crosses a single space in front of a word, so the ids of a text are those of
     its space-led words. Arrow finds the distinct words of a batch; only words not met lately
-    are encoded. Texts with runs of spaces are encoded in one piece.
+    are encoded. Texts with a space inside a run of white space are encoded in one piece.
     """
 
     def __init__(self, path: str, remember: int = 400_000):
@@ -46,19 +68,13 @@ class WordTokens:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the batch in a row, and where each text ends in them. Null texts have none."""
-        texts = texts.fill_null("").cast(pa.binary())
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, INNER_SPACE)
+        texts = texts.cast(pa.binary())
         # The byte FF is in no UTF-8 text, so it can mark the places between words.
-        led = pc.if_else(pc.match_substring(texts, "  "), texts, pc.replace_substring(texts, b" ", b"\xff "))
-        words = pc.split_pattern(led, b"\xff")
-        codes = words.values.dictionary_encode()
-        each = [self.word(w) for w in codes.dictionary.to_pylist()]
-        length = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.frombuffer(b"".join(each), np.uint32)
-        code = codes.indices.to_numpy()
-        n = length[code]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        ids = flat[np.repeat((np.cumsum(length) - length)[code] - ends[:-1], n) + np.arange(ends[-1])]
-        return ids, ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
+        words = pc.split_pattern(pc.if_else(whole, texts, pc.replace_substring(texts, b" ", b"\xff ")), b"\xff")
+        ids, bounds = ids_of_words(words, lambda distinct: [self.word(w) for w in distinct])
+        return ids, bounds[1:]
 
 
 def default_ranks() -> str:
