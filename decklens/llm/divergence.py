@@ -19,27 +19,30 @@ from decklens.llm.common import arrow_schema, cut_lineage, parts_of, per_batch,
 from decklens.llm.runs import ASCII_LETTERS, Runs
 from decklens.session import broadcast_if_small, checkpoint_dir
 
-PARTIAL = "lang string, source string, term string, n long, docs long"
+PARTIAL = "lang string, term string, docs long, held array<struct<source:string,n:long>>"
 #: What identifies a kept term: its digest, and its number among kept terms with that digest (0 if alone).
 KEY = ["lang", "digest", "nth"]
 
 
 def partial_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents of each term by language and source, summed up within batches."""
+    """Documents of each term by language, and its occurrences by source, summed up within batches."""
     schema = arrow_schema(PARTIAL)
+    held_type = schema.field("held").type
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms = Runs(batch.column("text"), lambda data: ASCII_LETTERS[data] | (data > 127))
         lang, source = batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
-        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        langs, sources = lang.indices.to_numpy().astype(np.int64), source.indices.to_numpy()
+        n_terms, n_sources = max(1, len(terms.runs)), len(source.dictionary)
         text, term, times = terms.per_text()
-        size = max(1, len(terms.runs))
-        keys, at, docs_with = np.unique(group[text] * size + term, return_inverse=True, return_counts=True)
+        keys, at, docs_with = np.unique((langs[text] * n_terms + term) * n_sources + sources[text], return_inverse=True, return_counts=True)
         n = np.bincount(at, times, len(keys)).astype(np.int64)
+        of_lang, first = np.unique(keys // n_sources, return_index=True)
+        held = pa.StructArray.from_arrays([source.dictionary.take(pa.array(keys % n_sources)), pa.array(n)], fields=list(held_type.value_type))
         return pa.RecordBatch.from_arrays([
-            lang.dictionary.take(pa.array(keys // size // len(source.dictionary))),
-            source.dictionary.take(pa.array(keys // size % len(source.dictionary))),
-            terms.runs.take(pa.array(keys % size)), pa.array(n), pa.array(docs_with.astype(np.int64))], schema=schema)
+            lang.dictionary.take(pa.array(of_lang // n_terms)), terms.runs.take(pa.array(of_lang % n_terms)),
+            pa.array(np.add.reduceat(docs_with, first).astype(np.int64) if len(first) else docs_with.astype(np.int64)),
+            pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), held, type=held_type)], schema=schema)
 
     def run(batches):
         for batch in batches:
@@ -61,7 +64,7 @@ def kept_terms(partial: DataFrame, min_docs: int) -> DataFrame:
     # A digest is in as many documents as any of its terms, so no term is lost here.
     frequent = partial.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).drop("docs")
     frequent = broadcast_if_small(cut_lineage(frequent))
-    spread = cut_lineage(partial.select("lang", "digest", "term").join(frequent, ["lang", "digest"], "left_semi")
+    spread = cut_lineage(partial.select("lang", "digest", "term").join(frequent, ["lang", "digest"], "left_semi").distinct()
                          .groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = broadcast_if_small(spread.filter("term <> last").select("lang", "digest"))
     apart = (partial.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "digest", "term")
@@ -120,9 +123,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest
     kept = kept_terms(partial, min_docs)
     alone = broadcast_if_small(kept.filter("nth = 0").select(*KEY))
     apart = broadcast_if_small(kept.filter("nth > 0"))
-    counts = (partial.select("lang", "source", "digest", "n").join(alone, ["lang", "digest"])
-              .unionByName(partial.join(apart, ["lang", "digest", "term"]).select("lang", "source", "digest", "n", "nth"))
-              .groupBy("source", *KEY).agg(F.sum("n").alias("n")))
+    counts = (partial.select("lang", "digest", "held").join(alone, ["lang", "digest"])
+              .unionByName(partial.join(apart, ["lang", "digest", "term"]).select("lang", "digest", "held", "nth"))
+              .select(*KEY, F.inline("held")).groupBy("source", *KEY).agg(F.sum("n").alias("n")))
     counts = cut_lineage(counts)
 
     n_kept = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_kept"))
