@@ -1,4 +1,4 @@
-"""Encode texts with a tokenizer of whole words, each chunk that texts share only once; and decode ids.
+"""Encode texts with a tokenizer of whole words, a chunk that documents share only once in a task; and decode ids.
 
 Texts are cut where a rolling hash of their last bytes says so, so equal passages fall into equal chunks wherever they
 stand. A cut may part a word. Between two white spaces the ids of a chunk are those of the whole text; the stretch
@@ -16,15 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decklens.llm.common import arrow_schema, cut_lineage, packed, parts_of, per_batch, read, rows_of
+from decklens.llm.common import per_batch, read
 from decklens.llm.runs import bytes_of
 from decklens.llm.tokens import ids_of_words
-from decklens.session import broadcast_if_small
 
 #: Bytes that decide on a cut, and how many places there are for each cut.
 WINDOW, CUT_ONE_IN = 16, 1024
-#: A chunk with more places than this is joined to them apart from all others.
-FREQUENT = 10_000
+#: Bytes of ids that a task remembers of the chunks met lately.
+REMEMBERED = 64 << 20
 BYTE_VALUES = np.random.RandomState(1).randint(0, 2**32, 256, np.uint32)
 
 
@@ -49,11 +48,6 @@ def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))), text[order]
 
 
-def digests(chunks: list[str]) -> list[bytes]:
-    from xxhash import xxh3_128_digest
-    return [xxh3_128_digest(c) for c in chunks]
-
-
 class Words:
     """Token ids of words by a tokenizer file of the tokenizers library, with a bounded memory of words seen."""
 
@@ -63,11 +57,10 @@ class Words:
         self.tokenizer, self.remember, self.seen = Tokenizer.from_file(path), remember, {}
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.stored = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"  # of ids on their way
 
     def encode(self, words: list[str]) -> list[array]:
-        new = [w for w in words if w not in self.seen]
-        found = {w: array("I", e.ids) for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
+        new = list({w for w in words if w not in self.seen})
+        found = {w: array("I", e.ids) for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
         each = [self.seen[w] if w in self.seen else found[w] for w in words]
         if len(self.seen) + len(found) > self.remember:
             self.seen.clear()
@@ -75,11 +68,11 @@ class Words:
         return each
 
 
-ENCODED = "row long, doc_id long, at int, head string, ids binary, tail string"
-
+def encoded_chunks(chunks: pa.Array, words: Words) -> list[tuple[str, bytes, str | None]]:
+    """For each chunk its text up to the first white space, the ids up to the last one, and the text after it.
 
-def encoded_chunks(chunks: pa.Array, words: Words) -> list[tuple]:
-    """(text up to the first white space, ids up to the last one, text after it) of each chunk; without white space, only the text."""
+    A chunk without white space is all text.
+    """
     lists = pc.ascii_split_whitespace(chunks)
     size, flat = lists.value_lengths().to_numpy(), lists.flatten()
     ends = np.cumsum(size)
@@ -88,65 +81,46 @@ def encoded_chunks(chunks: pa.Array, words: Words) -> list[tuple]:
     middle = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.maximum(size - 2, 0))]), pa.int32()), flat.filter(pa.array(inner)))
     ids, bounds = ids_of_words(middle, words.encode)
     heads, tails = flat.take(pa.array(ends - size)).to_pylist(), flat.take(pa.array(ends - 1)).to_pylist()
-    small = ids.astype(words.stored)
-    return [(head, small[a:b].tobytes(), tail) if n > 1 else (head, None, None)
+    return [(head, ids[a:b].astype("<u4").tobytes(), tail if n > 1 else None)
             for head, tail, n, a, b in zip(heads, tails, size.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def encode_for_places(texts: DataFrame, places: DataFrame, path: str) -> DataFrame:
-    """ENCODED for each of ``places`` (row, doc_id, at, chunk). ``texts`` (chunk, text) may name a chunk more than once."""
-    schema = arrow_schema(ENCODED)
-    both = texts.select("chunk", F.lit(None).cast("long").alias("row"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("int").alias("at"), "text").unionByName(
-        places.select("chunk", "row", "doc_id", "at", F.lit(None).cast("string").alias("text")))
-
-    def run(batches):
-        words = Words(path)
-        last, held = None, None
-        for batch in batches:
-            for part in parts_of(batch):
-                # In each chunk's rows, those with its text come first.
-                chunk, text = part.column("chunk").to_pylist(), part.column("text")
-                first = [i for i, (c, known) in enumerate(zip(chunk, text.is_valid().to_pylist())) if known and c != (chunk[i - 1] if i else last)]
-                encoded = dict(zip(first, encoded_chunks(text.take(pa.array(first, pa.int64())), words))) if first else {}
-                out = []
-                for i, (row, doc_id, at) in enumerate(rows_of(part.select(["row", "doc_id", "at"]))):
-                    held = encoded.get(i, held)
-                    if row is not None:
-                        out.append((row, doc_id, at, *held))
-                last = chunk[-1]
-                yield packed(out, schema)
-
-    return both.repartition("chunk").sortWithinPartitions("chunk", F.asc_nulls_first("row")).mapInArrow(run, ENCODED)
-
-
-def joined_chunks(encoded: DataFrame, path: str) -> DataFrame:
-    """(doc_id, ids) from the chunks of each row, with the stretches around the cuts encoded again."""
-    schema = arrow_schema("doc_id long, ids binary")
-
-    def run(batches):
-        words = Words(path)
-        current, doc_id, open_text, ids = None, None, [], []
-
-        def closed():
-            return words.encode(["".join(open_text)])[0].tobytes()
-
-        for batch in batches:
-            for part in parts_of(batch):
-                out = []
-                for row, next_doc, _, head, inner, tail in rows_of(part):
-                    if row != current:
-                        if current is not None:
-                            out.append((doc_id, b"".join([*ids, closed()])))
-                        current, doc_id, open_text, ids = row, next_doc, [], []
-                    open_text.append(head)
-                    if tail is not None:
-                        ids += [closed(), np.frombuffer(inner, words.stored).astype("<u4").tobytes()]
-                        open_text = [tail]
-                yield packed(out, schema)
-        if current is not None:
-            yield packed([(doc_id, b"".join([*ids, closed()]))], schema)
-
-    return encoded.repartition("row").sortWithinPartitions("row", "at").mapInArrow(run, "doc_id long, ids binary")
+class Chunks:
+    """Encodes batches of texts and remembers the chunks met lately by their digests."""
+
+    def __init__(self, path: str):
+        self.words, self.seen, self.size = Words(path), {}, 0
+
+    def encoded(self, chunks: pa.Array) -> list[tuple[str, bytes, str | None]]:
+        from xxhash import xxh3_128_digest
+        coded = chunks.dictionary_encode()
+        keys = [xxh3_128_digest(c) for c in coded.dictionary.to_pylist()]
+        new = [i for i, key in enumerate(keys) if key not in self.seen]
+        found = dict(zip([keys[i] for i in new], encoded_chunks(coded.dictionary.take(pa.array(new, pa.int64())), self.words))) if new else {}
+        each = [found.get(key) or self.seen[key] for key in keys]
+        if self.size > REMEMBERED:
+            self.seen, self.size = {}, 0
+        self.seen.update(found)
+        self.size += sum(len(ids) + 200 for _, ids, _ in found.values())
+        return [each[i] for i in coded.indices.to_pylist()]
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, 4 bytes each and the lowest first."""
+        chunks, text = chunks_of(texts)
+        parts: list[list] = [[] for _ in range(len(texts))]  # ids, and between them numbers of stretches
+        stretches: list[list[str]] = []
+        last = -1
+        for t, (head, ids, tail) in zip(text.tolist(), self.encoded(chunks)):
+            if t != last:
+                parts[t].append(len(stretches))
+                stretches.append([])
+                last = t
+            stretches[-1].append(head)
+            if tail is not None:
+                parts[t] += [ids, len(stretches)]
+                stretches.append([tail])
+        repaired = self.words.encode(["".join(s) for s in stretches])
+        return [b"".join([p if isinstance(p, bytes) else repaired[p].tobytes() for p in own]) for own in parts]
 
 
 def token_ids(docs: DataFrame, path: str) -> DataFrame:
@@ -156,36 +130,11 @@ def token_ids(docs: DataFrame, path: str) -> DataFrame:
     must drop white space and keep no token across it. Null and empty texts have no ids, repeated rows and rows
     without doc_id come out as often as they go in, and further columns are left out.
     """
-    def places_in():
-        def place(batch):
-            chunks, text = chunks_of(batch.column("text"))
-            at = np.arange(len(text)) - np.searchsorted(text, text)
-            row, doc_id = batch.column("row").to_pylist(), batch.column("doc_id").to_pylist()
-            yield from ((row[t], doc_id[t], a, d) for t, a, d in zip(text.tolist(), at.tolist(), digests(chunks.to_pylist())))
-        return place
-
-    def texts_in():
-        def text(batch):
-            distinct = chunks_of(batch.column("text"))[0].unique().to_pylist()
-            yield from zip(digests(distinct), distinct)
-        return text
-
-    docs = docs.select("doc_id", "text")
-    places = cut_lineage(per_batch(docs.withColumn("row", F.monotonically_increasing_id()), "row long, doc_id long, at int, chunk binary", places_in))
-    texts = per_batch(docs, "chunk binary, text string", texts_in)
-    frequent = cut_lineage(places.groupBy("chunk").count().filter(F.col("count") > FREQUENT).select("chunk"))
-    if frequent.isEmpty():
-        return joined_chunks(encode_for_places(texts, places, path), path)
-    # Places of one chunk may be a third of all: they stay where they are, and the few such chunks come to them.
-    def frequent_in():
-        words = Words(path)
-        return lambda batch: ((chunk, *parts) for chunk, parts in zip(batch.column("chunk").to_pylist(), encoded_chunks(batch.column("text"), words)))
-
-    marked = broadcast_if_small(frequent)
-    rare = encode_for_places(texts.join(marked, "chunk", "left_anti"), places.join(marked, "chunk", "left_anti"), path)
-    once = texts.join(marked, "chunk", "left_semi").groupBy("chunk").agg(F.first("text").alias("text"))
-    known = cut_lineage(per_batch(once, "chunk binary, head string, ids binary, tail string", frequent_in))
-    return joined_chunks(rare.unionByName(places.join(broadcast_if_small(known, 20_000), "chunk").drop("chunk")), path)
+    def make():
+        chunks = Chunks(path)
+        return lambda batch: zip(batch.column("doc_id").to_pylist(), chunks.ids(batch.column("text")))
+
+    return per_batch(docs.select("doc_id", "text"), "doc_id long, ids binary", make)
 
 
 def decoded_texts(encoded: DataFrame, path: str) -> DataFrame:

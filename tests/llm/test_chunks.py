@@ -29,9 +29,18 @@ def test_chunks_rebuild_the_texts_and_recur_in_shared_passages():
     assert len(found) > 300 and len(found.unique()) < 0.6 * len(found)
 
 
-@pytest.mark.parametrize("frequent", [10_000, 5])
-def test_ids_and_texts_equal_the_tokenizer(spark, monkeypatch, frequent):
-    monkeypatch.setattr(chunks, "FREQUENT", frequent)
+def test_a_shared_chunk_is_encoded_once(monkeypatch):
+    encoded, encode = [], chunks.encoded_chunks
+    monkeypatch.setattr(chunks, "encoded_chunks", lambda some, words: encoded.extend(some.to_pylist()) or encode(some, words))
+    coder, texts = chunks.Chunks(chunks.default_tokenizer()), sample_texts()
+    for i in range(0, len(texts), 20):
+        coder.ids(pa.array(texts[i:i + 20], pa.string()))
+    assert len(encoded) == len(set(encoded)) == len(set(chunks.chunks_of(pa.array(texts))[0].to_pylist()))
+
+
+@pytest.mark.parametrize("remembered", [64 << 20, 5000])
+def test_ids_and_texts_equal_the_tokenizer(spark, monkeypatch, remembered):
+    monkeypatch.setattr(chunks, "REMEMBERED", remembered)
     texts, path = sample_texts(), chunks.default_tokenizer()
     docs = spark.createDataFrame([(i if i % 9 else None, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, row string, chunk string")
     tokenizer = Tokenizer.from_file(path)
