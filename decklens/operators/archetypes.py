@@ -7,8 +7,9 @@ small key set (each slot and each slot's low 12 bits), and membership is an equi
 those keys with the archetype codes.
 
 Name search is literal with ASCII case folding. Instead of testing every term against
-every name, each catalog name is expanded once into its distinct substrings, and terms
-are equi-joined to them; that index grows with the catalog, not with the terms.
+every name, names are indexed by their runs of up to three characters with the places where
+these stand, so the index grows in proportion to the names. Of a term only its rarest run
+looks up candidates, and the names found are compared at the place that it points to.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ SLOT_BITS = 16
 SLOTS = 4
 LOW_BITS_MASK = 0xFFF
 
+#: Characters in the longest runs of the name index.
+RUN_LENGTH = 3
+
 
 def primary_entries(archetypes: DataFrame) -> DataFrame:
     """Entries of the primary string resource."""
@@ -58,24 +62,55 @@ def archetype_rosters(entries: DataFrame, members: DataFrame) -> DataFrame:
                     F.size(ids).cast("bigint").alias("member_count")))
 
 
-def name_substrings(cards: DataFrame, name_col: str = "name") -> DataFrame:
-    """``card_id, fragment``: every distinct substring of the ASCII-lowered name, the empty
-    string included."""
-    lowered = ascii_lower(name_col)
-    n = F.length(lowered)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    frags = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(0), F.greatest(n - i + 1, F.lit(0))), lambda k: F.substring(lowered, i, k))))
-    return (cards.filter(F.col(name_col).isNotNull())
-            .select("card_id", F.explode(F.array_distinct(frags)).alias("fragment")))
+def name_runs(cards: DataFrame) -> DataFrame:
+    """``run, card_id, place``: every run of one to ``RUN_LENGTH`` characters of the lower-cased
+    name, with the 1-based place where it starts."""
+    size = F.length("name")
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda place: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(RUN_LENGTH), size - place + 1)),
+        lambda k: F.struct(F.substring("name", place, k).alias("run"), place.alias("place")))))
+    return cards.filter(size > 0).select("card_id", F.explode(runs).alias("r")).select("r.run", "card_id", "r.place")
+
+
+def text_matches(texts: DataFrame, cards: DataFrame) -> DataFrame:
+    """``text, card_id`` for the distinct, not empty ``texts`` and the cards whose names contain
+    them; both are lower-cased already."""
+    index = name_runs(cards)
+    size = F.least(F.lit(RUN_LENGTH), F.length("text"))
+    own_runs = F.transform(F.sequence(F.lit(1), F.length("text") - size + 1),
+                           lambda at: F.struct(F.substring("text", at, size).alias("run"), at.alias("at")))
+    of_text = texts.select("text", F.explode(own_runs).alias("r")).select("text", "r.run", "r.at")
+    places = index.join(broadcast_if_small(of_text.select("run").distinct()), "run", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    # A run that no name has comes first, and then finds nothing.
+    rarest = (of_text.join(places, "run", "left").groupBy("text")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run", "at")).alias("r")).select("text", "r.run", "r.at"))
+    found = index.join(broadcast_if_small(rarest), "run").select("text", "card_id", (F.col("place") - F.col("at") + 1).alias("start"))
+    named = found.filter("start > 0").join(broadcast_if_small(cards), "card_id")
+    return named.filter(F.substring("name", F.col("start"), F.length("text")) == F.col("text")).select("text", "card_id").distinct()
+
+
+def lowered_names(cards: DataFrame) -> DataFrame:
+    return cards.filter(F.col("name").isNotNull()).select("card_id", ascii_lower("name").alias("name"))
 
 
 def contains_matches(terms: DataFrame, cards: DataFrame) -> DataFrame:
     """``term_id, card_id`` for every card whose name contains the term (literal, ASCII
-    letters case-insensitive)."""
-    index = name_substrings(cards)
-    return (terms.select("term_id", ascii_lower("term").alias("fragment"))
-            .join(index, "fragment").select("term_id", "card_id"))
+    letters case-insensitive). ``card_id`` must be unique."""
+    asked, cards = terms.select("term_id", ascii_lower("term").alias("text")), lowered_names(cards)
+    matches = text_matches(asked.filter("text <> ''").select("text").distinct(), cards)
+    everything = asked.filter("text = ''").select("term_id").crossJoin(cards.select("card_id"))  # each pair is a match
+    return asked.join(matches, "text").select("term_id", "card_id").unionByName(everything)
+
+
+def contains_summary(terms: DataFrame, cards: DataFrame) -> DataFrame:
+    """``term_id, first_card, matches``: the smallest id and the number of the cards whose names
+    contain each term. Terms without a match are left out. Matches are summed up once per
+    distinct term, and an empty term takes the totals of the catalog."""
+    asked, cards = terms.select("term_id", ascii_lower("term").alias("text")), lowered_names(cards)
+    summary = [F.min("card_id").alias("first_card"), F.count(F.lit(1)).alias("matches")]
+    matches = text_matches(asked.filter("text <> ''").select("text").distinct(), cards).groupBy("text").agg(*summary)
+    everything = cards.agg(*summary).filter("matches > 0").withColumn("text", F.lit(""))
+    return asked.join(matches.unionByName(everything, allowMissingColumns=True), "text").select("term_id", "first_card", "matches")
 
 
 def resolve_card_names(terms: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -84,8 +119,7 @@ def resolve_card_names(terms: DataFrame, dimension: DataFrame) -> DataFrame:
     candidates = dimension.filter(F.col("alias") == 0).select("card_id", "name")
     exact = (terms.join(candidates.withColumnRenamed("name", "term"), "term")
              .groupBy("term_id").agg(F.min("card_id").alias("e_id"), F.count(F.lit(1)).alias("e_n")))
-    contains = (contains_matches(terms, candidates)
-                .groupBy("term_id").agg(F.min("card_id").alias("c_id"), F.count(F.lit(1)).alias("c_n")))
+    contains = contains_summary(terms, candidates).withColumnsRenamed({"first_card": "c_id", "matches": "c_n"})
     joined = terms.join(exact, "term_id", "left").join(contains, "term_id", "left")
     has_exact = F.col("e_id").isNotNull()
     has_contains = F.col("c_id").isNotNull()
@@ -100,18 +134,18 @@ def resolve_card_names(terms: DataFrame, dimension: DataFrame) -> DataFrame:
 def archetype_by_pattern(terms: DataFrame, dimension: DataFrame) -> DataFrame:
     """Ad-hoc archetypes: ``term_id, card_id`` for every card whose name contains the term,
     alternate artworks included."""
-    return contains_matches(terms, dimension.select("card_id", "name")).distinct()
+    return contains_matches(terms, dimension.select("card_id", "name"))
 
 
-def resolve_archetypes(terms: DataFrame, entries: DataFrame, rosters: DataFrame, pattern: DataFrame) -> DataFrame:
+def resolve_archetypes(terms: DataFrame, entries: DataFrame, rosters: DataFrame, dimension: DataFrame) -> DataFrame:
     """Resolve archetype terms: the first entry (in file order) whose name, original name
-    or decimal code equals the term; else the name pattern; else nothing."""
+    or decimal code equals the term; else the cards whose names contain it; else nothing."""
     keys = entries.select("position", "code", F.explode(F.array(
         F.col("name"), F.col("origin_name"), F.col("code").cast("string"))).alias("term"))
     first = (terms.join(keys.filter(F.col("term").isNotNull()), "term")
              .groupBy("term_id").agg(F.min_by("code", "position").alias("code"), F.min("position").alias("position")))
     counts = rosters.select("position", F.col("member_count").alias("entry_count"))
-    pattern_counts = pattern.groupBy("term_id").agg(F.count(F.lit(1)).alias("pattern_count"))
+    pattern_counts = contains_summary(terms, dimension).select("term_id", F.col("matches").alias("pattern_count"))
     joined = (terms.join(first, "term_id", "left").join(counts, "position", "left")
               .join(pattern_counts, "term_id", "left"))
     is_entry = F.col("position").isNotNull()

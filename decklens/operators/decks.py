@@ -31,23 +31,18 @@ def explode_zones(decks: DataFrame, zones=ZONES, keep=()) -> DataFrame:
 
 def split_extra_deck(decks: DataFrame, lookup: DataFrame) -> DataFrame:
     """Move extra-deck cards (fusion, synchro, xyz) from ``main`` to ``ex`` when ``ex`` is
-    empty, keeping list order; ids missing from the catalog stay in ``main``."""
-    others = [c for c in decks.columns if c not in ("deck_id", "main", "ex")]
-    needs_split = (F.size(F.coalesce("ex", F.array().cast("array<bigint>"))) == 0) & (F.size(F.coalesce("main", F.array().cast("array<bigint>"))) > 0)
-    to_split = decks.filter(needs_split)
-    unchanged = decks.filter(~needs_split)
-    flags = lookup.select("card_id", cb.is_extra_deck("card_type").alias("is_x"))
-    entries = (to_split.select("deck_id", *others, F.posexplode("main").alias("pos", "card_id"))
-               .join(flags, "card_id", "left")
-               .select("deck_id", *others, "pos", "card_id", F.coalesce("is_x", F.lit(False)).alias("is_x")))
-    regrouped = (entries.groupBy("deck_id")
-                 .agg(*[F.first(c).alias(c) for c in others],
-                      F.array_sort(F.collect_list(F.struct("pos", "card_id", "is_x"))).alias("entries")))
-    split = regrouped.select(
-        "deck_id", *others,
-        F.transform(F.filter("entries", lambda e: ~e["is_x"]), lambda e: e["card_id"]).alias("main"),
-        F.transform(F.filter("entries", lambda e: e["is_x"]), lambda e: e["card_id"]).alias("ex"))
-    return unchanged.unionByName(split.select(*decks.columns))
+    empty, keeping list order; ids missing from the catalog stay in ``main``.
+
+    The ids of all extra-deck cards go along with the plan as one hash set that each deck's
+    lists are tested against, so no deck is taken apart or shuffled. The set is a part of
+    the catalog, which does not grow with the number of decks.
+    """
+    ids = [r[0] for r in lookup.filter(cb.is_extra_deck("card_type")).select("card_id").distinct().collect()]
+    is_extra = lambda card: F.coalesce(card.isin(ids), F.lit(False))
+    no_ids = F.array().cast("array<bigint>")
+    moves = (F.size(F.coalesce("ex", no_ids)) == 0) & (F.size(F.coalesce("main", no_ids)) > 0)
+    return decks.withColumns({"main": F.when(moves, F.filter("main", lambda card: ~is_extra(card))).otherwise(F.col("main")),
+                              "ex": F.when(moves, F.filter("main", is_extra)).otherwise(F.col("ex"))})
 
 
 def zone_card_copies(decks: DataFrame, keep=()) -> DataFrame:

@@ -66,8 +66,7 @@ def _resolved_archetypes(inp: Inputs) -> DataFrame:
     entries = _entries(inp)
     terms = _terms(inp, "archetype")
     rosters = arch.archetype_rosters(entries, arch.archetype_members(entries, inp.datas))
-    pattern = arch.archetype_by_pattern(terms, inp.dimension)
-    return arch.resolve_archetypes(terms, entries, rosters, pattern)
+    return arch.resolve_archetypes(terms, entries, rosters, inp.dimension)
 
 
 def resolve_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decklens.functions.decktext import render_deck_text
 from decklens.functions.dims import normalize_category, normalize_period, normalize_source, period_days
-from decklens.operators import decks as deck_ops
+from decklens.operators import builds, decks as deck_ops
 from decklens.plans.inputs import Inputs
 from decklens.session import dataset_store
 from decklens.sinks.store import read_stored, table_path, write_table
@@ -127,3 +127,15 @@ def export_entities_json(spark: SparkSession, data_dir: str) -> DataFrame:
     # Return the written documents rather than the plan, so they are not computed twice.
     stored = spark.read.schema("entity_id string, document string, entity string").json(path)
     return stored.select("entity", "entity_id", "document")
+
+
+def cards_played_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` cards that most typically share a deck with each card, as deck-building suggestions."""
+    inp = Inputs(spark, data_dir)
+    return builds.cards_played_together(inp.parsed, inp.lookup, n)
+
+
+def deck_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deck with its family of near-identical lists, so that slight changes count as one build."""
+    inp = Inputs(spark, data_dir)
+    return builds.deck_families(inp.parsed, inp.lookup)

@@ -465,6 +465,56 @@ CARD_TYPE_FLAGS = "SELECT id AS card_id, " + ", ".join(
         ("flip", 21), ("toon", 22), ("xyz", 23), ("pendulum", 24)]) + \
     ", coalesce((type & 8396864) <> 0, false) AS is_ex FROM card_datas"
 
+_LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+_NAME_MATCHES_CTE = f"""
+dimension AS ({CARD_DIMENSION}),
+matches AS (
+  SELECT t.term_id, t.target, c.card_id, c.alias, c.name FROM search_terms t JOIN dimension c
+    ON contains({_LOWERED.format('c.name')}, {_LOWERED.format('t.term')})
+)"""
+
+RESOLVE_CARD_NAMES = "WITH " + _NAME_MATCHES_CTE + """,
+exact AS (SELECT t.term_id, min(c.card_id) AS id, count(*) AS n FROM search_terms t JOIN dimension c ON c.name = t.term AND c.alias = 0 GROUP BY 1),
+part AS (SELECT term_id, min(card_id) AS id, count(*) AS n FROM matches WHERE alias = 0 GROUP BY 1)
+SELECT t.term_id, t.term, coalesce(e.id, p.id) AS card_id,
+       CASE WHEN e.id IS NOT NULL THEN 'exact' WHEN p.id IS NOT NULL THEN 'contains' END AS match_kind,
+       CAST(coalesce(e.n, p.n, 0) AS BIGINT) AS match_count
+FROM search_terms t LEFT JOIN exact e USING (term_id) LEFT JOIN part p USING (term_id) WHERE t.target = 'card'"""
+
+ARCHETYPE_BY_PATTERN = "WITH " + _NAME_MATCHES_CTE + "\nSELECT term_id, card_id FROM matches WHERE target = 'archetype'"
+
+RESOLVE_ARCHETYPES = "WITH " + _ARCHETYPE_CTE + "," + _NAME_MATCHES_CTE + """,
+entry AS (
+  SELECT t.term_id, min(e.position) AS position FROM search_terms t JOIN primary_entries e
+    ON t.term IN (e.name, e.origin_name, CAST(e.code AS VARCHAR)) GROUP BY 1
+),
+member_counts AS (SELECT position, count(*) AS n FROM members GROUP BY 1),
+pattern AS (SELECT term_id, count(*) AS n FROM matches GROUP BY 1)
+SELECT t.term_id, t.term, CASE WHEN e.position IS NOT NULL THEN 'entry' WHEN p.n IS NOT NULL THEN 'pattern' END AS match_kind,
+       e.position, x.code, CAST(CASE WHEN e.position IS NOT NULL THEN coalesce(m.n, 0) ELSE coalesce(p.n, 0) END AS BIGINT) AS member_count
+FROM search_terms t LEFT JOIN entry e USING (term_id) LEFT JOIN primary_entries x USING (position)
+  LEFT JOIN member_counts m USING (position) LEFT JOIN pattern p ON p.term_id = t.term_id WHERE t.target = 'archetype'"""
+
+CARDS_PLAYED_TOGETHER = "WITH " + ENTRIES_CTE + """,
+held AS (
+  SELECT DISTINCT e.submission_id, CASE WHEN coalesce(c.alias, 0) > 0 AND abs(c.alias - c.id) < 40 THEN c.alias ELSE c.id END AS card_id
+  FROM entries e JOIN card_datas c ON c.id = e.card_id WHERE e.zone IN ('main', 'ex')
+),
+played AS (SELECT card_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.card_id, b.card_id AS partner_id, count(*) AS decks_together
+  FROM held a JOIN held b ON a.submission_id = b.submission_id AND a.card_id <> b.card_id GROUP BY 1, 2
+),
+measured AS (
+  SELECT p.*, a.n AS card_decks, decks_together / (a.n + b.n - decks_together) AS similarity
+  FROM pairs p JOIN played a USING (card_id) JOIN played b ON b.card_id = p.partner_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY card_id ORDER BY similarity DESC, decks_together DESC, partner_id) AS INT) AS rank FROM measured
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "daily_card_usage": DAILY_CARD_USAGE,
@@ -495,4 +545,8 @@ BY_QUERY = {
     "scan_archetypes": SCAN_ARCHETYPES,
     "archetype_members": ARCHETYPE_MEMBERS,
     "card_type_flags": CARD_TYPE_FLAGS,
+    "resolve_card_names": RESOLVE_CARD_NAMES,
+    "archetype_by_pattern": ARCHETYPE_BY_PATTERN,
+    "resolve_archetypes": RESOLVE_ARCHETYPES,
+    "cards_played_together": CARDS_PLAYED_TOGETHER,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import shutil
 import tempfile
 
@@ -104,8 +105,10 @@ def store_root(spark: SparkSession) -> str:
 
 
 def dataset_store(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the stored tables derived from one folder of input tables."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    """Folder holding the stored tables derived from one folder of input tables. A URI names
+    the same folder wherever the job runs; a path is completed from the working directory."""
+    place = data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return os.path.join(store_root(spark), key)
 
 
