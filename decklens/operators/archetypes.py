@@ -80,12 +80,12 @@ def text_matches(texts: DataFrame, cards: DataFrame) -> DataFrame:
     own_runs = F.transform(F.sequence(F.lit(1), F.length("text") - size + 1),
                            lambda at: F.struct(F.substring("text", at, size).alias("run"), at.alias("at")))
     of_text = texts.select("text", F.explode(own_runs).alias("r")).select("text", "r.run", "r.at")
-    places = index.join(broadcast_if_small(of_text.select("run").distinct()), "run", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    places = index.join(of_text.select("run").distinct(), "run", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     # A run that no name has comes first, and then finds nothing.
     rarest = (of_text.join(places, "run", "left").groupBy("text")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run", "at")).alias("r")).select("text", "r.run", "r.at"))
-    found = index.join(broadcast_if_small(rarest), "run").select("text", "card_id", (F.col("place") - F.col("at") + 1).alias("start"))
-    named = found.filter("start > 0").join(broadcast_if_small(cards), "card_id")
+    found = index.join(rarest, "run").select("text", "card_id", (F.col("place") - F.col("at") + 1).alias("start"))
+    named = found.filter("start > 0").join(cards, "card_id")
     return named.filter(F.substring("name", F.col("start"), F.length("text")) == F.col("text")).select("text", "card_id").distinct()
 
 
