@@ -19,6 +19,10 @@ for _start, _script in SCRIPT_STARTS:
     SCRIPT_OF[_start:] = _script
 
 
+#: Whether each code point is a letter.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 class Words:
     """The words of a batch of texts: distinct ones, with byte trigrams and scripts, and where they stand."""
 
@@ -27,14 +31,16 @@ class Words:
         coded = lists.values.dictionary_encode()
         self.code = coded.indices.to_numpy()
         self.starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        words = [w.encode() for w in coded.dictionary.to_pylist()]
+        words = coded.dictionary.to_pylist()
+        ends = np.cumsum([0, *map(len, words)])
+        self.letters = np.diff(np.append(0, np.cumsum(LETTERS[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]))[ends]).astype(np.int32)
+        words = [w.encode() for w in words]
         data = np.frombuffer(b" " + b" ".join(words) + b"  ", np.uint8)
         length = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self.at = np.cumsum(length) - length  # of the space in front of each word
         n = int(length.sum())
         script = SCRIPT_OF[data[1:n + 1]]
         self.scripts = np.bitwise_or.reduceat(script, self.at) if words else np.zeros(0, np.int32)
-        self.letters = np.add.reduceat((script > 0).astype(np.int32), self.at) if words else np.zeros(0, np.int32)
         key = data[:n].astype(np.uint32) << 16 | data[1:n + 1].astype(np.uint32) << 8 | data[2:n + 2]
         self.grams = (key * np.uint32(2654435761)) >> np.uint32(16)
 
