@@ -33,6 +33,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in the folder ``path``, in whatever storage its URI names; none if it is missing."""
+    if not is_folder(spark, path):
+        return []
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(location) if f.isDirectory())
+
+
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
