@@ -40,11 +40,13 @@ class _Stored:
     measures: list = []
 
     def flush(self, partial: DataFrame, root: str, batch_id: str) -> None:
-        overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)), table_path(root, self.table),
+        # A row of nulls stands for the batch itself, so one without decks also replaces what it stored before.
+        marker = partial.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in partial.schema.fields])
+        overwrite_partitions(partial.unionByName(marker).withColumn("batch_id", F.lit(batch_id)), table_path(root, self.table),
                              ["batch_id"])
 
     def stored(self, spark: SparkSession, root: str) -> DataFrame:
-        df = read_if_exists(spark, table_path(root, self.table))
+        df = read_if_exists(spark, table_path(root, self.table)).filter(F.col("day").isNotNull())
         return df.groupBy(*self.key).agg(*usage.sum_measures(self.measures))
 
 
