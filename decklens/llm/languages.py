@@ -32,8 +32,11 @@ class Words:
         self.code = coded.indices.to_numpy()
         self.starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words = coded.dictionary.to_pylist()
-        ends = np.cumsum([0, *map(len, words)])
-        self.letters = np.diff(np.append(0, np.cumsum(LETTERS[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]))[ends]).astype(np.int32)
+        characters = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32)
+        begins = np.cumsum(np.fromiter((len(w) + 1 for w in words), np.int64, len(words)))
+        begins = np.concatenate([[0], begins[:-1]]) if words else begins
+        self.letters = np.add.reduceat(LETTERS[characters], begins, dtype=np.int32) if words else np.zeros(0, np.int32)
+        del characters
         words = [w.encode() for w in words]
         data = np.frombuffer(b" " + b" ".join(words) + b"  ", np.uint8)
         length = np.fromiter(map(len, words), np.int64, len(words)) + 1
