@@ -58,6 +58,8 @@ def per_batch(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Record
         for batch in batches:
             for part in parts_of(batch, limit):
                 yield packed(list(work(part)), target)
+            # A worker outlives its task; freed memory that Arrow still holds would add up beside the executor's heap.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

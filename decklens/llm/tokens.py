@@ -53,7 +53,7 @@ class WordTokens:
     are encoded. Texts with a space inside a run of white space are encoded in one piece.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 100_000):
         self.encoding, self.remember, self.seen = vocabulary(path), remember, {}
 
     def word(self, word: bytes) -> array:
