@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.config import DEFAULT_TOP_N
-from decklens.operators import catalog, periods, ranking, trends, usage
+from decklens.operators import catalog, periods, ranking, trends, turning_points, usage
 from decklens.plans.inputs import DEFAULT_AS_OF, Inputs, utc_micros
 from decklens.sources import submissions as subs
 
@@ -97,3 +97,9 @@ def card_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
     """Rising and falling cards: each trailing period against the one before it."""
     inp = Inputs(spark, data_dir)
     return trends.card_trends(inp.daily, inp.deck_counts, as_of)
+
+
+def usage_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each card's play rate moved to a new level, as stretches of constant rate."""
+    inp = Inputs(spark, data_dir)
+    return turning_points.usage_turning_points(inp.parsed, inp.lookup)
