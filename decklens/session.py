@@ -23,7 +23,7 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Rows reach Python in batches of this many bytes, so long texts don't fill an executor's memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STORE_CONF = "spark.decklens.store.dir"
