@@ -1,8 +1,8 @@
 """Answers to stored lookup requests: one card's usage, leaderboard slices, deck counts.
 
 Every request carries its own date, so the rollups are computed only for the distinct cells
-(date, period, play mode and category) that the requests name. Those cells are expanded into
-their days (at most 92 each) and joined to the daily table on day, play mode and category.
+(date, period, play mode and category) that the requests name, each as the difference of two
+running totals.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from decklens.config import DEFAULT_TOP_N, PERIOD_DAYS, REPORT_CATEGORIES, REPORT_SOURCES
 from decklens.functions.dims import normalize_category, normalize_period, normalize_source
 from decklens.functions.timeparse import with_event_day
-from decklens.operators.periods import quarter_start
+from decklens.operators.periods import quarter_start, rollup_many
 from decklens.operators.ranking import CELL, rank_within
-from decklens.operators.usage import report_scope, sum_measures
+from decklens.operators.usage import report_scope
 from decklens.schemas import MEASURES
-from decklens.session import broadcast_if_small
 
 
 def normalized_requests(requests: DataFrame, kind: str) -> DataFrame:
@@ -45,14 +44,11 @@ def _lower_bound(as_of: Column, period: Column) -> Column:
 def usage_of_cells(daily: DataFrame, reqs: DataFrame, cell: list[str], key: list[str], measures: list[str]) -> DataFrame:
     """Sums of ``daily`` by ``key`` for each distinct ``(as_of, period, *cell)`` that requests name.
 
-    The cell's columns are part of the join key, so no other cell is expanded or summed.
+    The cell's columns are part of the join key, so no other cell is summed.
     """
-    first = F.date_add(_lower_bound(F.col("as_of"), F.col("period")), 1)
-    days = (reqs.select("as_of", "period", *cell).distinct().filter(first <= F.col("as_of"))
-            .withColumn("day", F.explode(F.sequence(first, F.col("as_of")))))
-    return (daily.join(broadcast_if_small(days), ["day", *cell])
-            .groupBy("as_of", "period", *cell, *key)
-            .agg(*sum_measures(measures)))
+    windows = (reqs.select("as_of", "period", *cell).distinct()
+               .withColumns({"lo": _lower_bound(F.col("as_of"), F.col("period")), "hi": F.col("as_of")}))
+    return rollup_many(daily, windows, cell, key, measures)
 
 
 def _card_id_of(raw) -> Column:

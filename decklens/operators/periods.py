@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens.config import PERIOD_DAYS, TRAILING_PERIODS
 from decklens.operators.usage import sum_measures
 from decklens.schemas import MEASURES
-from decklens.session import broadcast_if_small
+from decklens.session import broadcast_if_small, cut_lineage
 
 ROLLUP_KEY = ["card_id", "category", "source"]
 PERIOD_COLUMNS = ["as_of", "period", "period_days", "card_id", "category", "source"] + MEASURES
@@ -90,6 +90,37 @@ def rollup(daily: DataFrame, windows: DataFrame, key=ROLLUP_KEY, measures=MEASUR
             .agg(*sum_measures(measures)))
 
 
+def rollup_many(daily: DataFrame, windows: DataFrame, cell=(), key=ROLLUP_KEY, measures=MEASURES) -> DataFrame:
+    """As ``rollup``, for many or long windows: ``windows`` (as_of, period, *cell, lo, hi) of each cell of ``daily``.
+
+    The dates on which windows begin or end cut the days into spans. Daily rows are summed up once per span and key, and
+    these sums once more into running totals, so that each window is the difference of two of them. The cost grows with
+    the number of windows, not with their lengths.
+    """
+    cell, key = list(cell), list(key)
+    windows = cut_lineage(windows.filter("lo < hi"))
+    in_cell = Window.partitionBy(*(cell or [F.lit(0)]))  # as many rows as dates and cells that the windows name
+    edges = cut_lineage(windows.select(*cell, F.explode(F.array("lo", "hi")).alias("edge")).distinct()
+                        .withColumn("nth", F.row_number().over(in_cell.orderBy("edge")))
+                        .withColumn("edge_before", F.lag("edge").over(in_cell.orderBy("edge")))
+                        .withColumn("last", F.count(F.lit(1)).over(in_cell).cast("int")))
+    days = (edges.filter("edge_before IS NOT NULL")
+            .select(*cell, "nth", "last", F.explode(F.sequence(F.date_add("edge_before", 1), F.col("edge"))).alias("day")))
+    sums = (daily.join(broadcast_if_small(days), ["day", *cell]).groupBy(*cell, *key, "nth", "last")
+            .agg(*sum_measures(measures), F.count(F.lit(1)).alias("n_rows")))
+    own = Window.partitionBy(*cell, *key).orderBy("nth")
+    totals = (sums.select(*cell, *key, "nth", F.coalesce(F.lead("nth").over(own) - 1, "last").alias("until"),
+                          *[F.sum(m).over(own).alias(m) for m in (*measures, "n_rows")])
+              .withColumn("nth", F.explode(F.sequence("nth", "until"))))
+    ends = F.array(F.struct(F.col("hi").alias("edge"), F.lit(1).alias("sign")), F.struct(F.col("lo").alias("edge"), F.lit(-1).alias("sign")))
+    signed = (windows.select("as_of", "period", *cell, F.inline(ends)).join(edges.select(*cell, "edge", "nth"), [*cell, "edge"])
+              .select("as_of", "period", *cell, "nth", "sign"))
+    # The totals are dealt by cell and key already, so this sum needs no shuffle of its own.
+    return (totals.join(broadcast_if_small(signed), [*cell, "nth"]).groupBy("as_of", "period", *cell, *key)
+            .agg(*[F.sum(F.col("sign") * F.col(m)).cast("bigint").alias(m) for m in (*measures, "n_rows")])
+            .filter("n_rows > 0").drop("n_rows"))
+
+
 def _as_of_frame(spark: SparkSession, as_of) -> DataFrame:
     return spark.range(1).select(F.lit(to_date(as_of)).alias("as_of"))
 
@@ -130,7 +161,9 @@ def backfill_card_usage(daily: DataFrame, first, last, periods=("week", "halfmon
     first, last = to_date(first), to_date(last)
     windows = windows_for_dates(date_range_frame(spark, first, last), periods)
     lo = first - dt.timedelta(days=MAX_WINDOW_DAYS)
-    return rollup(daily, windows, day_range=(lo, last)).select(*PERIOD_COLUMNS)
+    recent = daily.filter((F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(last)))
+    lengths = windows.select("period", "period_days").distinct()  # one row per period
+    return rollup_many(recent, windows).join(F.broadcast(lengths), "period").select(*PERIOD_COLUMNS)
 
 
 def period_deck_counts(counts: DataFrame, as_of, periods=("day", "week", "halfmonth", "month", "season"),
