@@ -35,13 +35,17 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, encoding, known: list[tuple[int, int, int]], max_ratio: float) -> list[tuple[int, int, int]]:
-    """Long strings of letters, digits or both with few characters per token that no known span covers."""
-    found = []
+    """Long strings of letters, digits or both with few characters per token that touch no known span.
+
+    Both come in text order, so one pass over ``known``, which must be sorted, is enough.
+    """
+    found, at, reached = [], 0, 0
     for m in RUN.finditer(text):
         run = m[0]
-        if (not HARMLESS.fullmatch(run)
-                and len(run) <= max_ratio * len(encoding.encode_ordinary(run))
-                and not any(a < m.end() and m.start() < b for a, _, b in known)):
+        while at < len(known) and known[at][0] < m.end():
+            reached = max(reached, known[at][2])
+            at += 1
+        if reached <= m.start() and not HARMLESS.fullmatch(run) and len(run) <= max_ratio * len(encoding.encode_ordinary(run)):
             found.append((m.start(), 3, m.end()))
     return found
 
