@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decklens.functions.decktext import render_deck_text
 from decklens.functions.dims import normalize_category, normalize_period, normalize_source, period_days
-from decklens.operators import builds, decks as deck_ops
+from decklens.operators import builds, decks as deck_ops, packages
 from decklens.plans.inputs import Inputs
 from decklens.session import dataset_store
 from decklens.sinks.store import read_stored, table_path, write_table
@@ -139,3 +139,9 @@ def deck_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deck with its family of near-identical lists, so that slight changes count as one build."""
     inp = Inputs(spark, data_dir)
     return builds.deck_families(inp.parsed, inp.lookup)
+
+
+def card_packages(spark: SparkSession, data_dir: str, min_decks: int = 10) -> DataFrame:
+    """Three or more cards that players put into decks as a unit, in at least ``min_decks`` decks."""
+    inp = Inputs(spark, data_dir)
+    return packages.card_packages(inp.parsed, inp.lookup, min_decks)
