@@ -139,7 +139,8 @@ def export_report_json(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     doc = report_document(ranking.leaderboard_summary(enriched, as_of), as_of)
     path = table_path(dataset_store(spark, data_dir), f"report_json/as_of={as_of}")
     write_text(doc.select("document"), path)
-    return doc
+    # The stored document is returned, so that it isn't computed twice.
+    return spark.read.text(path).select(F.lit(periods.to_date(as_of)).alias("as_of"), F.col("value").alias("document"))
 
 
 def _calendar(inp: Inputs) -> DataFrame:

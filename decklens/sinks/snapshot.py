@@ -39,7 +39,8 @@ def read_period_snapshot(spark: SparkSession, path: str, columns, marker_column:
 
 def archive_closed_periods(calendar_usage: DataFrame, path: str, as_of) -> None:
     """Freeze the calendar totals of every period ended by ``as_of``, replacing the stored
-    rows of each label written and keeping other labels."""
+    rows of each label written and keeping other labels. A label has one row per card at most,
+    so each goes into one file."""
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     closed = calendar_usage.filter(F.col("period_end") <= F.lit(as_of))
-    overwrite_partitions(closed, path, ["grain", "label"])
+    overwrite_partitions(closed.repartition("grain", "label"), path, ["grain", "label"])
