@@ -1,4 +1,4 @@
-"""Event-day resolution, independent of the session time zone (all dates are UTC)."""
+"""Event-day resolution, independent of the session time zone. Dates are UTC unless a time zone is named."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def local_date(ts, tz: str = "UTC") -> Column:
+    """Calendar date of a timestamp in the time zone ``tz``."""
+    return utc_date(ts) if tz == "UTC" else utc_date(F.from_utc_timestamp(col_of(ts), tz))
+
+
 def ymd_date(raw) -> Column:
     """Date of a ``Y-M-D`` string with a 1-4 digit year and 1-2 digit month and day;
     null when the text has another shape or names no valid date."""
@@ -30,8 +35,8 @@ def ymd_date(raw) -> Column:
     return F.when(matched & (y >= 1), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def day_from_text(time_raw, today) -> Column:
-    """Day an event is counted under, given the UTC date ``today`` of its arrival.
+def day_from_text(time_raw, today, tz: str = "UTC") -> Column:
+    """Day an event is counted under, given the date ``today`` of its arrival in the time zone ``tz``.
 
     Null or empty text gives ``today``; ``yesterday``, ``today``, ``now`` and ``tomorrow``
     in any case are relative to it; ASCII digits are epoch seconds; ``Y-M-D`` is a
@@ -47,7 +52,7 @@ def day_from_text(time_raw, today) -> Column:
         value = F.date_add(today, offset)
         relative = F.when(cond, value) if relative is None else relative.when(cond, value)
     seconds = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
-    from_epoch = F.when(seconds <= _MAX_EPOCH_SECONDS, utc_date(F.timestamp_seconds(seconds)))
+    from_epoch = F.when(seconds <= _MAX_EPOCH_SECONDS, local_date(F.timestamp_seconds(seconds), tz))
     resolved = (relative
                 .when(from_epoch.isNotNull(), from_epoch)
                 .otherwise(ymd_date(t)))
@@ -59,10 +64,10 @@ def event_day(time_raw, now) -> Column:
     return day_from_text(time_raw, utc_date(now))
 
 
-def with_event_day(df, time_raw: str, now: str, name: str = "day"):
+def with_event_day(df, time_raw: str, now: str, name: str = "day", tz: str = "UTC"):
     """Add column ``name``: the event day of ``time_raw`` relative to timestamp ``now``."""
-    staged = df.withColumn("__today", utc_date(now))
-    return staged.withColumn(name, day_from_text(time_raw, "__today")).drop("__today")
+    staged = df.withColumn("__today", local_date(now, tz))
+    return staged.withColumn(name, day_from_text(time_raw, "__today", tz)).drop("__today")
 
 
 def utc_datetime_text(ts) -> Column:

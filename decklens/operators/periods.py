@@ -36,19 +36,19 @@ def quarter_start(day) -> Column:
     return F.trunc(day, "quarter")
 
 
-def window_bounds(as_of: Column, period: str) -> tuple[Column, Column]:
+def window_bounds(as_of: Column, period: str, include_season_start: bool = False) -> tuple[Column, Column]:
     """``(lo, hi)`` of a period ending at ``as_of``: days ``lo < day <= hi``. The season
-    starts after the first day of the quarter, so that day is never included."""
+    starts after the first day of the quarter, unless ``include_season_start``."""
     if period == "season":
-        return quarter_start(as_of), as_of
+        return F.date_sub(quarter_start(as_of), int(include_season_start)), as_of
     return F.date_sub(as_of, PERIOD_DAYS[period]), as_of
 
 
-def windows_for_dates(as_of_dates: DataFrame, periods) -> DataFrame:
+def windows_for_dates(as_of_dates: DataFrame, periods, include_season_start: bool = False) -> DataFrame:
     """Windows of ``periods`` for every ``as_of`` row of a DataFrame."""
     parts = []
     for period in periods:
-        lo, hi = window_bounds(F.col("as_of"), period)
+        lo, hi = window_bounds(F.col("as_of"), period, include_season_start)
         parts.append(as_of_dates.select(
             "as_of", F.lit(period).alias("period"), F.lit(PERIOD_DAYS[period]).alias("period_days"),
             lo.alias("lo"), hi.alias("hi")))
@@ -131,9 +131,9 @@ def _single_day_range(as_of, periods) -> tuple:
     return as_of - dt.timedelta(days=longest), as_of
 
 
-def periods_card_usage(daily: DataFrame, as_of, periods) -> DataFrame:
+def periods_card_usage(daily: DataFrame, as_of, periods, include_season_start: bool = False) -> DataFrame:
     spark = daily.sparkSession
-    windows = windows_for_dates(_as_of_frame(spark, as_of), periods)
+    windows = windows_for_dates(_as_of_frame(spark, as_of), periods, include_season_start)
     return rollup(daily, windows, day_range=_single_day_range(as_of, periods)).select(*PERIOD_COLUMNS)
 
 
@@ -142,9 +142,9 @@ def trailing_card_usage(daily: DataFrame, as_of) -> DataFrame:
     return periods_card_usage(daily, as_of, TRAILING_PERIODS)
 
 
-def season_card_usage(daily: DataFrame, as_of) -> DataFrame:
-    """Sums over the quarter to date, excluding the quarter's first day."""
-    return periods_card_usage(daily, as_of, ["season"])
+def season_card_usage(daily: DataFrame, as_of, include_season_start: bool = False) -> DataFrame:
+    """Sums over the quarter to date, excluding the quarter's first day unless ``include_season_start``."""
+    return periods_card_usage(daily, as_of, ["season"], include_season_start)
 
 
 def range_card_usage(daily: DataFrame, start, end) -> DataFrame:

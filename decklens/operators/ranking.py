@@ -36,15 +36,15 @@ def rank_within(df: DataFrame, partition: list[str], n: int | None = None, order
     return ranked.filter(F.col("rank") <= n) if n is not None else ranked
 
 
-def cell_usage(daily: DataFrame, as_of, periods=PERIODS) -> DataFrame:
+def cell_usage(daily: DataFrame, as_of, periods=PERIODS, include_season_start: bool = False) -> DataFrame:
     """Published-scope usage of every period cell ending at ``as_of``."""
     scoped = report_scope(daily)
-    return periods_card_usage(scoped, as_of, periods)
+    return periods_card_usage(scoped, as_of, periods, include_season_start)
 
 
-def top_cards(daily: DataFrame, as_of, n: int = DEFAULT_TOP_N) -> DataFrame:
+def top_cards(daily: DataFrame, as_of, n: int = DEFAULT_TOP_N, include_season_start: bool = False) -> DataFrame:
     """The ``n`` most played cards per period, play mode and category on ``as_of``."""
-    return top_of_cells(cell_usage(daily, as_of), n)
+    return top_of_cells(cell_usage(daily, as_of, include_season_start=include_season_start), n)
 
 
 def top_of_cells(cells: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

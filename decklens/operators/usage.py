@@ -32,15 +32,20 @@ def sum_measures(cols=MEASURES) -> list:
     return [F.sum(m).cast("bigint").alias(m) for m in cols]
 
 
-def daily_card_usage(decks: DataFrame, lookup: DataFrame, split_extra: bool = True) -> DataFrame:
+def daily_card_usage(decks: DataFrame, lookup: DataFrame, split_extra: bool = True, fold_aliases: str = "after") -> DataFrame:
     """Usage measures summed by canonical card, category, play mode and day.
 
     ``decks`` holds ``deck_id, day, source, main, ex, side`` before the extra-deck split
     (``split_extra`` applies it while counting). Alternate artworks fold into their
     canonical id after per-deck counting, so a card and its alternate art in one deck
-    add 2 to ``frequency``.
+    add 2 to ``frequency``. With ``fold_aliases="before"`` they count as copies of one card,
+    which takes one more shuffle, by deck.
     """
+    if fold_aliases not in ("after", "before"):
+        raise ValueError(f"fold_aliases must be 'after' or 'before', not {fold_aliases!r}")
     per_deck = classified_copies(decks, lookup, keys=("day", "source"), split_extra=split_extra)
+    if fold_aliases == "before":
+        per_deck = per_deck.groupBy("deck_id", "day", "source", "category", "canonical_id").agg(F.sum("copies").alias("copies"))
     return (per_deck
             .groupBy(F.col("canonical_id").alias("card_id"), "category", "day", "source")
             .agg(*measure_sums())

@@ -31,9 +31,9 @@ def ingest_deck_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return subs.deck_json_lists(Inputs(spark, data_dir).submissions)
 
 
-def resolve_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event day of every distinct submission (stated time, else arrival date)."""
-    return subs.submission_days(Inputs(spark, data_dir).submissions)
+def resolve_event_day(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Event day of every distinct submission (stated time, else arrival date) in the time zone ``tz``."""
+    return subs.submission_days(Inputs(spark, data_dir).submissions, tz)
 
 
 def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,17 @@ def utc_micros(text: str) -> int:
 
 
 class Inputs:
-    """Lazily built DataFrames over one folder of input tables."""
+    """Lazily built DataFrames over one folder of input tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``tz`` is the time zone whose days decks are counted under. ``bad_lines="drop"`` leaves out
+    deck entries that name no card. ``fold_aliases="before"`` counts a card and its alternate
+    artworks in one deck as copies of one card.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tz: str = "UTC", bad_lines: str = "keep", fold_aliases: str = "after"):
         self.spark = prepare(spark)
         self.data_dir = data_dir
+        self.tz, self.bad_lines, self.fold_aliases = tz, bad_lines, fold_aliases
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -53,7 +59,7 @@ class Inputs:
     @cached_property
     def parsed(self) -> DataFrame:
         """Accepted decks before the extra-deck split."""
-        return subs.parsed_decks(self.submissions)
+        return subs.parsed_decks(self.submissions, self.tz, self.bad_lines)
 
     @cached_property
     def decks(self) -> DataFrame:
@@ -62,7 +68,7 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return usage.daily_card_usage(self.parsed, self.lookup)
+        return usage.daily_card_usage(self.parsed, self.lookup, fold_aliases=self.fold_aliases)
 
     @cached_property
     def deck_counts(self) -> DataFrame:

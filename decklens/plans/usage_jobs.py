@@ -16,14 +16,14 @@ def canonical_card_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.canonical_card_ids(Inputs(spark, data_dir).datas)
 
 
-def daily_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage measures by canonical card, category, play mode and day."""
-    return Inputs(spark, data_dir).daily
+def daily_card_usage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Usage measures by canonical card, category, play mode and day. ``options`` are those of ``Inputs``."""
+    return Inputs(spark, data_dir, **options).daily
 
 
-def daily_deck_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decks per play mode and day."""
-    return Inputs(spark, data_dir).deck_counts
+def daily_deck_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Decks per play mode and day. ``options`` are those of ``Inputs``."""
+    return Inputs(spark, data_dir, **options).deck_counts
 
 
 def report_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def trailing_card_usage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return periods.trailing_card_usage(Inputs(spark, data_dir).daily, as_of)
 
 
-def season_card_usage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Usage over the quarter to ``as_of``, its first day excluded."""
-    return periods.season_card_usage(Inputs(spark, data_dir).daily, as_of)
+def season_card_usage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, include_season_start: bool = False) -> DataFrame:
+    """Usage over the quarter to ``as_of``, its first day excluded unless ``include_season_start``."""
+    return periods.season_card_usage(Inputs(spark, data_dir).daily, as_of, include_season_start)
 
 
 def range_card_usage(spark: SparkSession, data_dir: str, start="2024-02-28", end="2024-03-31") -> DataFrame:
@@ -51,9 +51,10 @@ def period_deck_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return periods.period_deck_counts(Inputs(spark, data_dir).deck_counts, as_of)
 
 
-def top_cards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The ``n`` most played cards per period, play mode and category on ``as_of``."""
-    return ranking.top_cards(Inputs(spark, data_dir).daily, as_of, n)
+def top_cards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = DEFAULT_TOP_N,
+              include_season_start: bool = False, **options) -> DataFrame:
+    """The ``n`` most played cards per period, play mode and category on ``as_of``. ``options`` are those of ``Inputs``."""
+    return ranking.top_cards(Inputs(spark, data_dir, **options).daily, as_of, n, include_season_start)
 
 
 def enrich_leaderboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = DEFAULT_TOP_N,

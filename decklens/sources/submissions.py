@@ -74,12 +74,12 @@ def deck_json_lists(submissions: DataFrame) -> DataFrame:
     return parsed.select("deck_id", "d.main", "d.ex", "d.side")
 
 
-def submission_days(submissions: DataFrame) -> DataFrame:
-    """``submission_id, day``: stated event time, else the arrival date (UTC)."""
-    return with_event_day(distinct_submissions(submissions), "time_raw", "received_at").select("submission_id", "day")
+def submission_days(submissions: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``submission_id, day``: stated event time, else the arrival date in the time zone ``tz``."""
+    return with_event_day(distinct_submissions(submissions), "time_raw", "received_at", tz=tz).select("submission_id", "day")
 
 
-def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
+def parse_submissions(unique_submissions: DataFrame, keep=(), tz: str = "UTC") -> DataFrame:
     """Validate and parse distinct submissions.
 
     Returns every submission with ``deck_id, day, source, main, ex, side`` and a
@@ -91,7 +91,7 @@ def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
     is_json = F.col("channel") == "json"
     variant = F.when(is_json & F.col("accepted"), parse_json_value("payload"))
     keep = list(keep)
-    staged = with_event_day(admitted, "time_raw", "received_at").select(
+    staged = with_event_day(admitted, "time_raw", "received_at", tz=tz).select(
         F.col("submission_id").alias("deck_id"), *keep, "channel", "payload", "accepted", "reason", "day",
         normalize_source("source_raw").alias("source"),
         variant.alias("v"))
@@ -109,10 +109,19 @@ def parse_submissions(unique_submissions: DataFrame, keep=()) -> DataFrame:
     return with_json.select("deck_id", "day", "source", "reject_reason", *lists, *keep)
 
 
-def parsed_decks(submissions: DataFrame) -> DataFrame:
-    """Accepted decks, before the extra-deck split: ``deck_id, day, source, main, ex, side``."""
-    parsed = parse_submissions(distinct_submissions(submissions))
-    return parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+def parsed_decks(submissions: DataFrame, tz: str = "UTC", bad_lines: str = "keep") -> DataFrame:
+    """Accepted decks, before the extra-deck split: ``deck_id, day, source, main, ex, side``.
+
+    Days are those of the time zone ``tz``. Entries that name no card count as card 0, or are
+    left out with ``bad_lines="drop"``.
+    """
+    if bad_lines not in ("keep", "drop"):
+        raise ValueError(f"bad_lines must be 'keep' or 'drop', not {bad_lines!r}")
+    parsed = parse_submissions(distinct_submissions(submissions), tz=tz)
+    decks = parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    if bad_lines == "keep":
+        return decks
+    return decks.withColumns({zone: F.filter(zone, lambda card: card != 0) for zone in ("main", "ex", "side")})
 
 
 def rejected_submissions(submissions: DataFrame) -> DataFrame:
