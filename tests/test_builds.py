@@ -82,3 +82,17 @@ def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 99), (7, 7), (60, 61), (61, 62), (60, 62)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(51)} | {99: 99, 100: 99} | {60: 60, 61: 60, 62: 60}
+
+
+@pytest.mark.parametrize("alone", [500, 0])
+def test_only_similar_lists_are_compared_in_full(spark, lookup, monkeypatch, alone):
+    """60 unrelated lists around the same two cards, and one with three near copies."""
+    compared, compare = [], builds._near_identical
+    monkeypatch.setattr(builds, "ALONE", alone, raising=False)
+    monkeypatch.setattr(builds, "_near_identical", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    rng = random.Random(5)
+    lists = [([1, 2] + rng.sample(range(3, 190), 38), []) for _ in range(60)]
+    lists += [(lists[0][0][:-k] + [290 + k] * k, []) for k in (1, 2, 4)]
+    found = {r.deck_id: (r.family_id, r.family_size) for r in builds.deck_families(deck_table(spark, lists), lookup).collect()}
+    assert found == {i: (0, 4) if i in (0, 60, 61, 62) else (i, 1) for i in range(63)}
+    assert sum(compared) <= 12
