@@ -9,6 +9,7 @@ so a repair finds the stale dates from the decks alone and rewrites no others.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from decklens.operators.usage import daily_card_usage, daily_deck_counts, measur
 from decklens.plans.inputs import Inputs
 from decklens.schemas import MEASURES
 from decklens.session import broadcast_if_small, cut_lineage, dataset_store
-from decklens.sinks.store import overwrite_partitions, read_if_exists
+from decklens.sinks.store import overwrite_partitions, read_if_exists, read_stored
 from decklens.sources import submissions as subs
 
 CARD_PERIODS = ["week", "halfmonth", "month", "season"]
@@ -64,7 +65,9 @@ def repair_snapshots(decks: DataFrame, lookup: DataFrame, dates: DataFrame, root
                        .filter(F.col("received_at") >= F.col("until"))
                        .groupBy("as_of").agg(F.count(F.lit(1)).alias("late_decks")))
     stale = late.select("as_of")
-    cards = cut_lineage(periods.rollup(daily_card_usage(decks, lookup), periods.windows_for_dates(stale, CARD_PERIODS)))
+    windows = periods.windows_for_dates(stale, CARD_PERIODS)
+    lengths = windows.select("period", "period_days").distinct()  # one row per period
+    cards = cut_lineage(periods.rollup_many(daily_card_usage(decks, lookup), windows).join(F.broadcast(lengths), "period"))
     counts = periods.rollup(daily_deck_counts(decks), periods.windows_for_dates(stale, PERIODS), key=["source"], measures=["deck_count"])
     row = ["as_of", "period", *periods.ROLLUP_KEY, *MEASURES]
     changed = (cards.join(spark.read.parquet(os.path.join(root, CARDS)).select(*row), row, "left_anti")
@@ -84,7 +87,10 @@ def repair_late_snapshots(spark: SparkSession, data_dir: str, first="2024-04-01"
     root = os.path.join(dataset_store(spark, data_dir), f"repaired_snapshots_{first}_{last}")
     dates = periods.date_range_frame(spark, first, last)
     parsed = subs.parse_submissions(subs.distinct_submissions(inp.submissions), keep=["received_at"])
-    decks = parsed.filter("reject_reason IS NULL")
+    # Every step below goes over all decks, so they are parsed once and stored.
+    parsed_path = os.path.join(root, "parsed_decks", uuid.uuid4().hex)
+    parsed.filter("reject_reason IS NULL").drop("reject_reason").write.parquet(parsed_path)
+    decks = read_stored(spark, parsed_path)
     if read_if_exists(spark, os.path.join(root, COUNTED)) is None:
         take_snapshots(decks, inp.lookup, dates, root)
     return repair_snapshots(decks, inp.lookup, dates, root)

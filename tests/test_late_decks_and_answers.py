@@ -60,3 +60,11 @@ def test_every_request_has_one_answer(spark):
     first, second = ("monster", 1, 2, 4), ("monster", 2, 1, 3)
     assert cards == {1: [second], 2: [("monster", None, 9, 0)], 3: [], 4: [first, second], 5: [], 6: [], 7: []}
     assert [rows[i].deck_count for i in range(1, 8)] == [None] * 5 + [12, 0]
+
+
+def test_a_repair_parses_the_decks_once(spark, sf_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(snapshot_repair, "take_snapshots", lambda decks, *rest: read.extend(decks.inputFiles()))
+    monkeypatch.setattr(snapshot_repair, "repair_snapshots", lambda decks, *rest: read.extend(decks.inputFiles()))
+    snapshot_repair.repair_late_snapshots(spark, sf_dir, "2024-03-01", "2024-03-02")
+    assert read and not any("deck_submissions" in file for file in read)
