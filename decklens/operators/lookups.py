@@ -19,6 +19,7 @@ from decklens.operators.periods import quarter_start, rollup_many
 from decklens.operators.ranking import CELL, rank_within
 from decklens.operators.usage import report_scope
 from decklens.schemas import MEASURES
+from decklens.session import cut_lineage
 
 
 def normalized_requests(requests: DataFrame, kind: str) -> DataFrame:
@@ -89,16 +90,19 @@ def _slice_selection() -> Column:
             .otherwise(none))
 
 
+def _picked_rows(picks: DataFrame, daily: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The top-``n`` rows of each cell (as_of, period, source, category) in ``picks``."""
+    top = rank_within(usage_of_cells(report_scope(daily), picks, ["source", "category"], ["card_id"], MEASURES), CELL, n)
+    return picks.join(top.withColumn("rank", F.col("rank").cast("int")), CELL)
+
+
 def leaderboard_slice(requests: DataFrame, daily: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top-``n`` rows of the cells a slice request selects, as of the request's date."""
     reqs = normalized_requests(requests, "slice")
     picks = (reqs.select("request_id", "as_of", "period",
                          F.explode(_slice_selection()).alias("cell"))
              .select("request_id", "as_of", "period", "cell.source", "cell.category"))
-    top = rank_within(usage_of_cells(report_scope(daily), picks, ["source", "category"], ["card_id"], MEASURES), CELL, n)
-    return (picks.join(top, CELL)
-            .select("request_id", "as_of", "period", "source", "category", F.col("rank").cast("int").alias("rank"),
-                    "card_id", *MEASURES))
+    return _picked_rows(picks, daily, n).select("request_id", "as_of", "period", "source", "category", "rank", "card_id", *MEASURES)
 
 
 def deck_count_lookup(requests: DataFrame, deck_counts: DataFrame) -> DataFrame:
@@ -142,9 +146,15 @@ LISTED = ["source", "category", "rank", "card_id"] + MEASURES
 def report_answers(requests: DataFrame, daily: DataFrame, deck_counts: DataFrame) -> DataFrame:
     """One row per request of any kind: its ``deck_count``, or its ``cards`` as an ordered list
     (at most ten leaderboards long, and empty where nothing is found)."""
-    rows = card_usage_lookup(requests, daily).select("request_id", *LISTED).unionByName(
-        leaderboard_slice(requests, daily).select("request_id", *LISTED))
-    lists = rows.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(*LISTED))).alias("cards"))
+    listed = F.array_sort(F.collect_list(F.struct(*LISTED))).alias("cards")
+    cards = card_usage_lookup(requests, daily).select("request_id", F.array(F.struct(*LISTED)).alias("cards"))
+    # Many requests ask for the same leaderboards, so these are listed once for all of them.
+    slices = normalized_requests(requests, "slice").select("request_id", "as_of", "period", _slice_selection().alias("cells"))
+    same = ["as_of", "period", "cells"]
+    selections = cut_lineage(slices.groupBy(*same).agg(F.min("request_id").alias("selection_id")))
+    picks = selections.select("selection_id", "as_of", "period", F.inline("cells"))
+    lists = _picked_rows(picks, daily).groupBy("selection_id").agg(listed)
+    lists = cards.unionByName(slices.join(selections, same).join(lists, "selection_id").select("request_id", "cards"))
     asked = reduce(DataFrame.unionByName, [
         normalized_requests(requests, kind).select("request_id", F.lit(kind).alias("kind"), "as_of", "period")
         for kind in ("card", "count", "slice")])

@@ -68,3 +68,17 @@ def test_a_repair_parses_the_decks_once(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(snapshot_repair, "repair_snapshots", lambda decks, *rest: read.extend(decks.inputFiles()))
     snapshot_repair.repair_late_snapshots(spark, sf_dir, "2024-03-01", "2024-03-02")
     assert read and not any("deck_submissions" in file for file in read)
+
+
+def test_requests_for_the_same_leaderboards_share_one_list(spark, monkeypatch):
+    day, listed, rows_of_cells = dt.date(2024, 5, 15), [], lookups._picked_rows
+    monkeypatch.setattr(lookups, "_picked_rows", lambda picks, *rest: listed.append(picks.count()) or rows_of_cells(picks, *rest))
+    daily = spark.createDataFrame([(1, "monster", day, "athletic", 3, 5, 1, 2, 0)],
+                                  "card_id long, category string, day date, source string, frequency long, numbers long, put_one long, put_two long, put_three long")
+    counts = spark.createDataFrame([(day, "athletic", 4)], "day date, source string, deck_count long")
+    requests = spark.range(20).selectExpr("id AS request_id", "'slice' AS kind", "CAST(null AS string) AS card_raw", "'athletic' AS source_raw",
+                                          "'monster' AS category_raw", "'week' AS period_raw", "CAST(null AS string) AS time_raw",
+                                          "TIMESTAMP '2024-05-15 12:00:00' AS requested_at")
+    answers = lookups.report_answers(requests, daily, counts).collect()
+    assert listed == [1] and len(answers) == 20
+    assert all([(c.rank, c.card_id) for c in r.cards] == [(1, 1)] for r in answers)
