@@ -41,7 +41,7 @@ def take_snapshots(decks: DataFrame, lookup: DataFrame, dates: DataFrame, root:
     ``decks`` with their time of arrival ``received_at``."""
     arrived = decks.withColumn("arrival", utc_date("received_at"))
     usage = (classified_copies(arrived, lookup, keys=("day", "source", "arrival"))
-             .groupBy(F.col("canonical_id").alias("card_id"), "category", "day", "source", "arrival").agg(*measure_sums()))
+             .groupBy(F.col("canonical_id").alias("card_id"), "category", "day", "source", "arrival").agg(*measure_sums(first="first")))
     counts = arrived.groupBy("day", "source", "arrival").agg(F.count(F.lit(1)).alias("deck_count"))
     in_time = F.col("arrival") <= F.col("as_of")
     _store(periods.rollup(usage, periods.windows_for_dates(dates, CARD_PERIODS), only=in_time),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklens.functions.decktext import parse_deck_text
+from decklens.operators import usage
 from decklens.plans import deck_jobs, usage_jobs
 from tests.conftest import rows_of
 
@@ -116,3 +117,17 @@ def test_usage_laws(spark, sf_dir):
     bad = daily.filter((F.col("numbers") < F.col("frequency")) |
                        (F.col("frequency") < F.col("put_one") + F.col("put_two") + F.col("put_three")))
     assert bad.count() == 0
+
+
+def test_copies_are_counted_from_neighbouring_entries(spark):
+    lookup = spark.createDataFrame([(c, 33, c) for c in range(1, 13)], "card_id bigint, card_type bigint, canonical_id bigint")
+    main = [c for n in range(12) for c in range(n + 1, 13)]  # card 1 once, card 2 twice and so on
+    decks = spark.createDataFrame([(1, T0.date(), "athletic", main, None, [5] * 9), (2, T0.date(), "athletic", [None, 3, 3], [], [])],
+                                  "deck_id bigint, day date, source string, main array<bigint>, ex array<bigint>, side array<bigint>")
+    daily = usage.daily_card_usage(decks, lookup)
+    expected = [(c, "monster", 1, c, int(c == 1), int(c == 2), int(c == 3)) for c in range(1, 13) if c != 3]
+    expected += [(3, "monster", 2, 5, 0, 1, 1), (5, "side", 1, 9, 0, 0, 0)]
+    columns = ("card_id", "category", "frequency", "numbers", "put_one", "put_two", "put_three")
+    assert rows_of(daily, *columns) == sorted(expected)
+    assert rows_of(usage.daily_card_usage(decks, lookup, fold_aliases="before"), *columns) == sorted(expected)
+    assert "lambda" not in daily._jdf.queryExecution().toString()  # no function is called for each entry of a list
