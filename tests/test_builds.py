@@ -70,6 +70,15 @@ def test_a_deck_with_all_cards_counts_like_any_other(spark, lookup):
     assert max(Counter(r.card_id for r in rows).values()) == 10
 
 
+def test_decks_with_the_same_known_cards_are_one_set(spark, lookup):
+    rng = random.Random(5)
+    lists = [([rng.choice([None, 999, *range(185, 205)]) for _ in range(rng.randrange(5))], rng.choice([None, [], [285, 285]])) for _ in range(300)]
+    known = Counter(tuple(sorted({canonical(c) for c in main + (ex or []) if c and c != 999})) for main, ex in lists)
+    sets = [(tuple(r.cards), r.decks) for r in builds.card_sets(deck_table(spark, lists), lookup).collect()]
+    assert sorted(sets) == sorted((cards, n) for cards, n in known.items() if cards)
+    assert builds.card_sets(deck_table(spark, lists), lookup.limit(0)).count() == 0
+
+
 def test_extra_deck_split_keeps_order_without_a_shuffle(spark, lookup):
     lists = [([290, 3, 999, 281, 1, 3], []), ([290, 3], [5]), ([], []), ([290], None), (None, None), ([None, 290, 2], [])]
     split = deck_ops.split_extra_deck(deck_table(spark, lists), lookup)
