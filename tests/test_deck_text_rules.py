@@ -36,6 +36,7 @@ EDGE_CASES = [
     "﻿#c\r\n12abc\r\n\r\n+\n  \n１２\n1_000\n\r\n", "", "\n\n", "1\r2\n3",
     "  !side  \r\n5\n\t#main\n6\n#extra\n7", "99999999999999999999\n-3\n+4x\n.5\n", "!side",
     "a\n!sideX\n!side\n1\n!side\n2", "  #main\n  #extra\n1\n  !side\n2\n  #main\n3", "\x0112\n12\x01\n",
+    "#c\n" * 20_000 + "7" + "\n" * 20_000 + "!side\n" * 20_000 + "8", "\x7f12\n-\n-1.5\n1e3\n,5\n/6\n:7\n 1_0\r\n \r",
 ]
 
 

@@ -23,6 +23,14 @@ def test_json_bodies_are_one_object(spark):
     assert rows[0].deck.main == [12, 7, 5] and rows[6].deck.main == [3]
 
 
+def test_json_lists_of_integers_and_mixed_ones(spark):
+    bodies = ['{"main":[1,null,-2],"ex":[null],"side":[]}', '{"main":[1,2.0,true],"ex":[99999999999999999999,3],"side":[1,[2]]}']
+    decks = [r.deck for r in spark.createDataFrame(list(enumerate(bodies)), "i int, body string").orderBy("i").select(
+        parse_deck_json(parse_json_value("body")).alias("deck")).collect()]
+    assert decks[0].asDict() == {"main": [1, 0, -2], "ex": [0], "side": []}
+    assert decks[1].asDict() == {"main": [1, 0, 0], "ex": [0, 3], "side": [1, 0]}
+
+
 def test_dates_end_with_the_text(spark):
     today = dt.date(2024, 5, 1)
     rows = spark.createDataFrame([("2024-3-5",), ("2024-3-5\n",), ("1700000000\n",)], "t string").select(
@@ -63,3 +71,16 @@ def test_a_batch_counts_only_once_it_is_whole(spark, sf_dir, tmp_path, monkeypat
     monkeypatch.setattr(daily, "overwrite_partitions", write)
     store.add_batch(odd, inp.lookup, "odd")
     assert store.card_usage().exceptAll(inp.daily).isEmpty() and inp.daily.exceptAll(store.card_usage()).isEmpty()
+
+
+def test_decks_of_one_day_are_stored_together(spark, sf_dir, tmp_path):
+    inp, store = Inputs(spark, sf_dir), daily.DailyStore(spark, str(tmp_path / "daily"))
+    # Small parts stay apart, as those of a large batch do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.add_batch(inp.submissions, inp.lookup, "all")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(store.path(daily.PARSED)).select("day", "source", F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.groupBy("day", "source").count().filter("count > 1").isEmpty()
