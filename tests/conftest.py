@@ -56,3 +56,22 @@ def small_tables(tmp_path):
 
 def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def executed_nodes(df):
+    """The operators of the plan that ran when ``df`` was collected, from the last one down."""
+    def walk(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def metric(node, name):
+    return node.metrics().apply(name).value()

@@ -10,6 +10,7 @@ from decklens.operators import builds, decks as deck_ops
 from decklens.operators.catalog import card_lookup
 from decklens.operators.components import connected_components
 from decklens.schemas import CARD_DATAS
+from tests.conftest import executed_nodes, metric
 
 FUSION = 1 << 6
 
@@ -105,3 +106,16 @@ def test_only_similar_lists_are_compared_in_full(spark, lookup, monkeypatch, alo
     found = {r.deck_id: (r.family_id, r.family_size) for r in builds.deck_families(deck_table(spark, lists), lookup).collect()}
     assert found == {i: (0, 4) if i in (0, 60, 61, 62) else (i, 1) for i in range(63)}
     assert sum(compared) <= 12
+
+
+def test_pairs_of_several_partitions_are_summed_before_the_shuffle(spark):
+    """Eight partitions with the same deck: each pair leaves two tasks, not eight."""
+    decks = spark.range(8, numPartitions=8).selectExpr("1L AS decks", "sequence(1L, 20L) AS cards")
+    found = builds.pair_decks(decks)
+    shuffle = next(node for node in executed_nodes(found) if node.nodeName() == "Exchange")
+    assert {(r.one, r.other): r.decks_together for r in found.collect()} == {(a, b): 8 for a, b in itertools.combinations(range(1, 21), 2)}
+    assert metric(shuffle, "shuffleRecordsWritten") == 2 * 190
+
+
+def test_no_decks_give_no_partners(spark, lookup):
+    assert builds.cards_played_together(deck_table(spark, [([], None), ([999], [])]), lookup).collect() == []
