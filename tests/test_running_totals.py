@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from decklens.operators.periods import rollup_many
+from tests.conftest import executed_nodes, metric
 
 START = dt.date(2024, 1, 1)
 
@@ -32,3 +33,16 @@ def test_many_windows_equal_plain_sums(spark):
     found = rollup_many(daily, asked.drop("source").distinct(), key=["source"], measures=["n"])
     assert {tuple(r)[:3]: r.n for r in found.collect()} == everywhere
     assert rollup_many(daily, asked.limit(0), ["source"], ["card_id"], ["n"]).collect() == []
+
+
+def test_cards_without_rows_in_a_window_are_not_summed_for_it(spark):
+    """Twenty cards played on the first day only, one card played every day, and a window for each day."""
+    day = lambda n: START + dt.timedelta(n)
+    rows = [(card, day(0), 1) for card in range(1, 21)] + [(0, day(n), 1) for n in range(30)]
+    daily = spark.createDataFrame(rows, "card_id bigint, day date, n bigint")
+    windows = spark.createDataFrame([(day(n), "day", day(n - 1), day(n)) for n in range(30)], "as_of date, period string, lo date, hi date")
+    found = rollup_many(daily, windows, key=["card_id"], measures=["n"])
+    joined = next(node for node in executed_nodes(found) if "Join" in node.nodeName())
+    assert found.count() == 50
+    # Both ends of each window with rows, but for those that begin before the first row.
+    assert metric(joined, "numOutputRows") == 50 + 29
